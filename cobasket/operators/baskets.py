@@ -24,7 +24,7 @@ def baskets(
     all land in the same basket.
     """
     p = purchases(df, order_col, item_col, order_col, item_col)
-    return p.groupBy(order_col).agg(F.array_sort(F.collect_set(item_col)).alias(items_out))
+    return p.groupBy(order_col).agg(F.sort_array(F.collect_set(item_col)).alias(items_out))
 
 
 def basket_sizes(
