@@ -205,3 +205,8 @@ SELECT a.product_id AS item1, b.product_id AS item2, count(*) AS "count"
 FROM d a JOIN d b ON a.order_id = b.order_id AND a.product_id < b.product_id
 GROUP BY 1, 2
 """
+
+STREAMING_BASKET_SIZES_SQL = """
+SELECT k AS basket_size, count(*) AS orders
+FROM (SELECT order_id, count(DISTINCT product_id) AS k FROM order_items GROUP BY order_id) s GROUP BY k
+"""
