@@ -37,9 +37,8 @@ def directed_pairs(counts: DataFrame, count_col: str = "count") -> DataFrame:
 def top_partners(counts: DataFrame, k: int = 5) -> DataFrame:
     """For each product, the ``k`` partners with the highest count (ties by partner id).
 
-    ``row_number() <= k`` lets Spark insert a partial per-group limit before
-    the shuffle, so a product with a huge partner list ships at most ``k``
-    rows per task.
+    Spark limits each product's partners per task before the shuffle, so a
+    product with a huge partner list ships at most ``k`` rows per task.
     """
     d = directed_pairs(counts)
     order = [F.col("count").desc(), F.col("partner_id").asc()]
