@@ -95,3 +95,33 @@ def test_stream_stops_on_null(spark, tmp_path):
     stream = spark.readStream.schema(SCHEMA + ", load int").parquet(src)
     with pytest.raises((StreamingQueryException, Py4JJavaError, PySparkException)):
         start_pair_count_stream(stream, store, ckpt).awaitTermination()
+
+
+def test_windowed_stream_counts_each_closed_day_once(spark, tmp_path):
+    import datetime as dt
+
+    from cobasket.streaming.copurchase import start_windowed_pair_count_stream, windowed_pair_count_table
+
+    src, out, ckpt = (str(tmp_path / n) for n in ("src", "out", "ckpt"))
+    day1 = dt.datetime(2026, 1, 5, 10)
+    day2 = dt.datetime(2026, 1, 6, 10)
+    headers = spark.createDataFrame(
+        [(1, day1), (2, day1), (3, day2), (4, dt.datetime(2026, 3, 1))], "order_id bigint, placed_at timestamp"
+    )
+    first = [(1, 10), (1, 20), (2, 10)]
+    second = [(2, 20), (3, 10), (3, 20), (3, 30), (4, 1), (4, 2)]
+    _write_load(spark, src, 0, first)
+    stream = spark.readStream.schema(SCHEMA + ", load int").parquet(src)
+    start_windowed_pair_count_stream(stream, headers, out, ckpt, delay="1 day").awaitTermination()
+    _write_load(spark, src, 1, second)
+    stream = spark.readStream.schema(SCHEMA + ", load int").parquet(src)
+    start_windowed_pair_count_stream(stream, headers, out, ckpt, delay="1 day").awaitTermination()
+    got = _sorted(windowed_pair_count_table(spark, out))
+    # Days 5 and 6 have closed once the order placed on March 1 moved the
+    # watermark; March 1 itself is still open.
+    assert got == [
+        (dt.date(2026, 1, 5), 10, 20, 2),
+        (dt.date(2026, 1, 6), 10, 20, 1),
+        (dt.date(2026, 1, 6), 10, 30, 1),
+        (dt.date(2026, 1, 6), 20, 30, 1),
+    ]
