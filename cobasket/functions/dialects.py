@@ -45,7 +45,7 @@ class ParsedLine:
 
     ``order_id`` and ``product_id`` are 32-bit values, null when the line is
     not valid.  ``valid`` is true for a valid line; ``skipped`` is true for a
-    line the dialect ignores without judging it (only empty csv lines).
+    line the dialect ignores without classifying it (only empty csv lines).
     """
 
     order_id: Column

@@ -1,6 +1,6 @@
 """Operators over raw feed lines: ``file_name, line_no, line, received_at``.
 
-Each line is judged alone by a dialect (see :mod:`cobasket.functions.dialects`);
+Each line is classified alone by a dialect (see :mod:`cobasket.functions.dialects`);
 all checks are JVM expressions evaluated inside the scan stage.
 """
 
@@ -16,7 +16,7 @@ QUARANTINE = "quarantine"
 SKIPPED = "skipped"
 
 
-def judge_lines(feed: DataFrame, dialect: str, line_col: str = "line") -> DataFrame:
+def classify_lines(feed: DataFrame, dialect: str, line_col: str = "line") -> DataFrame:
     """Add ``order_id``, ``product_id`` (INT, null unless valid) and ``outcome``.
 
     ``outcome`` is ``valid``, ``quarantine`` or, for empty csv lines that the
@@ -34,14 +34,14 @@ def judge_lines(feed: DataFrame, dialect: str, line_col: str = "line") -> DataFr
     )
 
 
-def valid_purchases(judged: DataFrame) -> DataFrame:
+def valid_purchases(classified: DataFrame) -> DataFrame:
     """The typed rows of valid lines: ``file_name, line_no, order_id, product_id``."""
-    return judged.where(F.col("outcome") == VALID).select("file_name", "line_no", "order_id", "product_id")
+    return classified.where(F.col("outcome") == VALID).select("file_name", "line_no", "order_id", "product_id")
 
 
-def quarantined_lines(judged: DataFrame) -> DataFrame:
+def quarantined_lines(classified: DataFrame) -> DataFrame:
     """The invalid lines, unchanged: ``file_name, line_no, line``."""
-    return judged.where(F.col("outcome") == QUARANTINE).select("file_name", "line_no", "line")
+    return classified.where(F.col("outcome") == QUARANTINE).select("file_name", "line_no", "line")
 
 
 def file_quality(feed: DataFrame) -> DataFrame:

@@ -23,14 +23,14 @@ def order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_ingested(feed: DataFrame, dialect: str, path: str) -> None:
-    """Judge every line by ``dialect`` and write valid and quarantined lines to ``path``.
+    """Classify every line by ``dialect`` and write valid and quarantined lines to ``path``.
 
     Valid rows keep ``file_name, line_no, order_id, product_id``; quarantined
     rows keep ``file_name, line_no, line``.  Lines the dialect skips (empty
     csv lines) are written nowhere.
     """
-    judged = feed_ops.judge_lines(feed, dialect).where(F.col("outcome") != feed_ops.SKIPPED)
-    out = judged.select(
+    classified = feed_ops.classify_lines(feed, dialect).where(F.col("outcome") != feed_ops.SKIPPED)
+    out = classified.select(
         "file_name",
         "line_no",
         "order_id",
@@ -110,7 +110,7 @@ def resent_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 _TEXT_RX = r"^[\x00-\x20]*([+-]?[0-9]+)[\x00-\x20]*,[\x00-\x20]*([+-]?[0-9]+)[\x00-\x20]*$"
 _CSV_RX = r'^(?:"([+-]?[0-9]+)"|([+-]?[0-9]+)),(?:"([+-]?[0-9]+)"|([+-]?[0-9]+))(?:,(?s:.*))?$'
 
-JUDGED_FEED_SQL = f"""
+CLASSIFIED_FEED_SQL = f"""
 WITH s AS (
   SELECT *, regexp_replace(line, '\\r$', '') AS cline FROM order_feed
 )
@@ -129,34 +129,34 @@ SELECT file_name, line_no, line, received_at,
 FROM s
 """
 
-_JUDGED = f"(SELECT *, t_order IS NOT NULL AND t_product IS NOT NULL AS t_ok, c_order IS NOT NULL AND c_product IS NOT NULL AS c_ok FROM ({JUDGED_FEED_SQL}) j)"
+_CLASSIFIED = f"(SELECT *, t_order IS NOT NULL AND t_product IS NOT NULL AS t_ok, c_order IS NOT NULL AND c_product IS NOT NULL AS c_ok FROM ({CLASSIFIED_FEED_SQL}) j)"
 
 FEED_INGEST_TEXT_QUARANTINE_SQL = f"""
-SELECT file_name, line_no, t_order AS order_id, t_product AS product_id FROM {_JUDGED} j WHERE t_ok
+SELECT file_name, line_no, t_order AS order_id, t_product AS product_id FROM {_CLASSIFIED} j WHERE t_ok
 """
 
 FEED_INGEST_CSV_QUARANTINE_SQL = f"""
-SELECT file_name, line_no, c_order AS order_id, c_product AS product_id FROM {_JUDGED} j WHERE c_ok
+SELECT file_name, line_no, c_order AS order_id, c_product AS product_id FROM {_CLASSIFIED} j WHERE c_ok
 """
 
 FEED_FILE_QUALITY_SQL = f"""
 SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE t_ok) AS text_valid,
        count(*) FILTER (WHERE c_ok) AS csv_valid, min(received_at) AS received_at
-FROM {_JUDGED} j GROUP BY file_name
+FROM {_CLASSIFIED} j GROUP BY file_name
 """
 
 DIALECT_DISAGREEMENT_LINES_SQL = f"""
 SELECT file_name, line_no, line, CASE WHEN t_ok THEN 'text' ELSE 'csv' END AS accepted_by
-FROM {_JUDGED} j WHERE NOT c_empty AND t_ok <> c_ok
+FROM {_CLASSIFIED} j WHERE NOT c_empty AND t_ok <> c_ok
 """
 
 ORDERS_SPLIT_ACROSS_FILES_SQL = f"""
 SELECT t_order AS order_id, count(DISTINCT file_name) AS files, count(*) AS lines
-FROM {_JUDGED} j WHERE t_ok GROUP BY t_order HAVING count(DISTINCT file_name) >= 2
+FROM {_CLASSIFIED} j WHERE t_ok GROUP BY t_order HAVING count(DISTINCT file_name) >= 2
 """
 
 FEED_COPURCHASE_WITH_QUARANTINE_SQL = f"""
-WITH d AS (SELECT DISTINCT t_order AS o, t_product AS p FROM {_JUDGED} j WHERE t_ok)
+WITH d AS (SELECT DISTINCT t_order AS o, t_product AS p FROM {_CLASSIFIED} j WHERE t_ok)
 SELECT a.p AS item1, b.p AS item2, count(*) AS "count" FROM d a JOIN d b ON a.o = b.o AND a.p < b.p GROUP BY 1, 2
 """
 

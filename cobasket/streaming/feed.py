@@ -1,6 +1,6 @@
 """Streaming ingestion of feed files: typed purchases plus a quarantine.
 
-Feed lines arrive as a stream of files.  Every line is judged by the text
+Feed lines arrive as a stream of files.  Every line is classified by the text
 dialect and written by Spark's file sink, partitioned by ``outcome``.  The
 file sink commits each batch in its own metadata log, so every line is
 delivered exactly once across stops and restarts; readers of the output
@@ -18,9 +18,9 @@ from cobasket.operators import feed as feed_ops
 
 def start_feed_ingest_stream(lines: DataFrame, output: str, checkpoint: str, dialect: str = "text",
                              available_now: bool = True) -> StreamingQuery:
-    """Judge streaming feed lines and append them to ``output`` by outcome."""
-    judged = feed_ops.judge_lines(lines, dialect).where(F.col("outcome") != feed_ops.SKIPPED)
-    out = judged.select(
+    """Classify streaming feed lines and append them to ``output`` by outcome."""
+    classified = feed_ops.classify_lines(lines, dialect).where(F.col("outcome") != feed_ops.SKIPPED)
+    out = classified.select(
         "file_name",
         "line_no",
         "order_id",

@@ -1,10 +1,10 @@
-"""The input matrix: what each dialect accepts, as files and as judged lines."""
+"""The input matrix: what each dialect accepts, as files and as classified lines."""
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from cobasket.operators.feed import judge_lines
+from cobasket.operators.feed import classify_lines
 from cobasket.sources.readers import read_csv_purchases, read_text_purchases
 
 ERR = "error"
@@ -54,23 +54,23 @@ def test_text_reader(spark, tmp_path, i):
     assert _read(read_text_purchases, spark, _file(tmp_path, i, text)) == expected
 
 
-def _judge(spark, text, dialect):
+def _classify(spark, text, dialect):
     lines = text.split("\n")
     if lines and lines[-1] == "":
         lines = lines[:-1]
     rows = [("f", n + 1, line) for n, line in enumerate(lines)]
     df = spark.createDataFrame(rows, "file_name string, line_no int, line string")
-    judged = judge_lines(df, dialect).collect()
-    if any(r.outcome == "quarantine" for r in judged):
+    classified = classify_lines(df, dialect).collect()
+    if any(r.outcome == "quarantine" for r in classified):
         return ERR
-    return sorted((r.order_id, r.product_id) for r in judged if r.outcome == "valid")
+    return sorted((r.order_id, r.product_id) for r in classified if r.outcome == "valid")
 
 
 @pytest.mark.parametrize("i", range(len(MATRIX)))
-def test_line_judging_agrees_with_the_readers(spark, i):
+def test_line_classification_agrees_with_the_readers(spark, i):
     text, csv_expected, text_expected = MATRIX[i]
-    assert _judge(spark, text, "csv") == csv_expected
-    assert _judge(spark, text, "text") == text_expected
+    assert _classify(spark, text, "csv") == csv_expected
+    assert _classify(spark, text, "text") == text_expected
 
 
 def test_strict_readers_fail_on_count(spark, tmp_path):
