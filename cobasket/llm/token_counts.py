@@ -14,16 +14,21 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
+import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cobasket.sources.tables import read_table
 
-#: Words whose counts a task remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 400_000
+#: Words whose counts a Python worker remembers; the memory is emptied when full.
+REMEMBERED_WORDS = 600_000
+BATCH_TEXTS = 500
 #: str.split() parts words at these characters, the tokenizer does not.
 SEPARATOR_CONTROLS = "\x1c\x1d\x1e\x1f"
 
@@ -59,44 +64,60 @@ def byte_characters() -> dict[int, str]:
 
 
 class TokenCounter:
-    """Counts tokens of texts in one task."""
+    """Counts tokens of texts."""
 
     def __init__(self, definition: str, whole: frozenset[str]):
+        parts = json.loads(definition)
         self.full = Tokenizer.from_str(definition)
         self.plain = without_normalizer(definition)
+        self.piece = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.whole = whole
-        self.special = [t["content"] for t in json.loads(definition)["added_tokens"]]
+        suffix = parts["model"]["end_of_word_suffix"]
+        self.ends_piece = np.zeros(self.plain.get_vocab_size(), bool)
+        self.ends_piece[[i for entry, i in self.plain.get_vocab().items() if entry.endswith(suffix)]] = True
+        self.special = [t["content"] for t in parts["added_tokens"]]
         self.known: dict[str, int] = {}
 
-    def learn(self, words: set[str]) -> None:
-        """Count the tokens of words not seen before."""
-        if len(self.known) + len(words) > REMEMBERED_WORDS:
+    def in_full(self, text: str) -> int:
+        return len(self.full.encode(text, add_special_tokens=False).ids)
+
+    def merged(self, pieces: list[str]) -> dict[str, int]:
+        """The number of tokens of each piece, all merged in one call."""
+        ids = self.plain.encode(" ".join(pieces), add_special_tokens=False).ids
+        ends = np.flatnonzero(self.ends_piece[ids]) if ids else np.zeros(0, int)
+        if len(ends) != len(pieces):
+            return {p: len(self.plain.encode(p, add_special_tokens=False).ids) for p in pieces}
+        return dict(zip(pieces, np.diff(ends, prepend=-1).tolist(), strict=True))
+
+    def learn(self, words: list[str]) -> None:
+        """Count the tokens of words not seen before: one for whole tokens, merges for the other pieces."""
+        normal = self.full.normalizer.normalize_str(" ".join(words)).split(" ")
+        if len(normal) != len(words):
+            self.known.update((word, self.in_full(word)) for word in words)
+            return
+        pieces = [[n] if n.isascii() and n.isalpha() else self.piece.findall(n) for n in normal]
+        tokens = self.merged(list(set(chain.from_iterable(pieces)) - self.whole))
+        self.known.update((w, sum(tokens.get(p, 1) for p in ps)) for w, ps in zip(words, pieces, strict=True))
+
+    def count_all(self, texts: list[str | None]) -> list[int]:
+        """The number of tokens of each text."""
+        if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        for word in words:
-            normal = self.full.normalizer.normalize_str(word) if self.full.normalizer else word
-            if normal in self.whole:
-                self.known[word] = 1
-                continue
-            pieces = [normal[a:b] for _, (a, b) in self.plain.pre_tokenizer.pre_tokenize_str(normal)]
-            merged = [p for p in pieces if p not in self.whole]
-            self.known[word] = len(pieces) - len(merged) + sum(
-                len(self.plain.encode(p, add_special_tokens=False).ids) for p in merged
-            )
-
-    def count(self, text: str | None) -> int:
-        if not text:
-            return 0
-        if any(s in text for s in self.special) or any(c in text for c in SEPARATOR_CONTROLS):
-            return len(self.full.encode(text, add_special_tokens=False).ids)
-        words = text.split()
-        try:
-            return sum(map(self.known.__getitem__, words))
-        except KeyError:
-            new = set(words) - self.known.keys()
-            self.learn(new)
-            if len(set(words) - self.known.keys()):
-                self.learn(set(words))
-            return sum(map(self.known.__getitem__, words))
+        odd = {i for i, t in enumerate(texts) if t and any(s in t for s in (*self.special, *SEPARATOR_CONTROLS))}
+        split = [t.split() if t and i not in odd else [] for i, t in enumerate(texts)]
+        new = set().union(*split) - self.known.keys()
+        if new:
+            self.learn(list(new))
+        return [
+            self.in_full(texts[i]) if i in odd else sum(map(self.known.__getitem__, words))
+            for i, words in enumerate(split)
+        ]
+
+
+@lru_cache(maxsize=1)
+def worker_counter(definition: str, whole: frozenset[str]) -> TokenCounter:
+    """The counter that all tasks of a Python worker share, with the words it has met."""
+    return TokenCounter(definition, whole)
 
 
 def token_count(spark: SparkSession, tokenizer_file: str) -> Column:
@@ -112,9 +133,11 @@ def token_count(spark: SparkSession, tokenizer_file: str) -> Column:
 
     @F.pandas_udf("long")
     def count(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = TokenCounter(*shared.value)
+        counter = worker_counter(*shared.value)
         for batch in texts:
-            yield batch.map(counter.count).astype("int64")
+            parts = range(0, len(batch), BATCH_TEXTS)
+            counts = [counter.count_all(batch.iloc[i : i + BATCH_TEXTS].tolist()) for i in parts]
+            yield pd.Series(list(chain.from_iterable(counts)), dtype="int64")
 
     return count
 
