@@ -11,9 +11,11 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,35 +49,41 @@ def word_counts(docs: DataFrame, text: str, language: str) -> DataFrame:
     return counted.withColumn("rank", F.row_number().over(by_count)).where(F.col("rank") <= WORDS_PER_LANGUAGE)
 
 
+class LogFrequencies:
+    """How frequent each string is in each language, as a logarithm."""
+
+    def __init__(self, strings: list[str], languages: np.ndarray, counts: np.ndarray, n_languages: int):
+        self.row = {text: i for i, text in enumerate(dict.fromkeys(strings))}
+        table = np.full((len(self.row), n_languages), 0.1)
+        np.add.at(table, (np.fromiter(map(self.row.__getitem__, strings), np.int64, len(strings)), languages), counts)
+        self.table = np.log(table / table.sum(axis=0)).astype(np.float32)
+
+
 class LanguageModel:
     """Log frequencies of words and n-grams in each language."""
 
-    def __init__(self, counts: tuple[tuple[str, str, int], ...]):
+    def __init__(self, counts: list[tuple[str, str, int]]):
         self.languages = sorted({language for language, _, _ in counts})
         column = {language: i for i, language in enumerate(self.languages)}
-        tables = [defaultdict(lambda: np.zeros(len(column))) for _ in range(LONGEST_NGRAM + 1)]
-        for language, word, n in counts:
-            tables[0][word][column[language]] += n
-            for size in range(1, LONGEST_NGRAM + 1):
-                for gram in ngrams(word, size):
-                    tables[size][gram][column[language]] += n
-        self.words, *self.grams = [self.log_frequencies(t) for t in tables]
-
-    @staticmethod
-    def log_frequencies(table: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-        if not table:
-            return {}
-        counts = np.array(list(table.values())) + 0.1
-        return dict(zip(table, np.log(counts / counts.sum(axis=0)).astype(np.float32), strict=True))
+        of = np.array([column[language] for language, _, _ in counts], np.int64)
+        n = np.array([n for _, _, n in counts], np.float64)
+        self.words = LogFrequencies([word for _, word, _ in counts], of, n, len(column))
+        self.grams = []
+        for size in range(1, LONGEST_NGRAM + 1):
+            parts = [ngrams(word, size) for _, word, _ in counts]
+            repeats = [len(p) for p in parts]
+            strings = list(chain.from_iterable(parts))
+            self.grams.append(LogFrequencies(strings, np.repeat(of, repeats), np.repeat(n, repeats), len(column)))
 
     def scores(self, word: str) -> np.ndarray:
-        known = self.words.get(word)
-        if known is not None:
-            return known
+        row = self.words.row.get(word)
+        if row is not None:
+            return self.words.table[row]
         for n in range(LONGEST_NGRAM, 0, -1):
-            found = [self.grams[n - 1][g] for g in ngrams(word, n) if g in self.grams[n - 1]]
+            grams = self.grams[n - 1]
+            found = [grams.row[g] for g in ngrams(word, n) if g in grams.row]
             if found:
-                return np.mean(found, axis=0)
+                return grams.table[found].mean(axis=0)
         return np.zeros(len(self.languages), np.float32)
 
 
@@ -109,9 +117,9 @@ class WordScores(dict):
 
 
 @lru_cache(maxsize=1)
-def worker_scores(counts: tuple[tuple[str, str, int], ...]) -> WordScores:
+def worker_scores(model: Broadcast) -> WordScores:
     """The scores that all tasks of a Python worker share, with the words it has met."""
-    return WordScores(LanguageModel(counts))
+    return WordScores(model.value)
 
 
 def language_predictor(training: DataFrame, text: str = "text", language: str = "lang") -> Column:
@@ -123,12 +131,12 @@ def language_predictor(training: DataFrame, text: str = "text", language: str =
     Equal scores go to the first language by name.  The model is as large as
     ``WORDS_PER_LANGUAGE`` allows, whatever the number of texts.
     """
-    counts = tuple((r.language, r.word, r.n) for r in word_counts(training, text, language).collect())
-    shared = training.sparkSession.sparkContext.broadcast(counts)
+    counts = [(r.language, r.word, r.n) for r in word_counts(training, text, language).collect()]
+    shared = training.sparkSession.sparkContext.broadcast(LanguageModel(counts))
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scores = worker_scores(shared.value)
+        scores = worker_scores(shared)
         for batch in texts:
             yield pd.DataFrame([scores.predict(t) for t in batch], columns=["lang_pred", "score"])
 

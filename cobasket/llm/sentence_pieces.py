@@ -22,6 +22,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -181,9 +182,9 @@ class PieceCodec:
 
 
 @lru_cache(maxsize=1)
-def worker_codec(data: bytes) -> PieceCodec:
+def worker_codec(model: Broadcast) -> PieceCodec:
     """The codec that all tasks of a Python worker share, with the words it has met."""
-    return PieceCodec(data)
+    return PieceCodec(model.value)
 
 
 def read_model(model_file: str) -> bytes:
@@ -203,7 +204,7 @@ def with_pieces(docs: DataFrame, model_file: str, text: str = "text", name: str
     shared = docs.sparkSession.sparkContext.broadcast(read_model(model_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = worker_codec(shared.value)
+        codec = worker_codec(shared)
         for batch in batches:
             for part in slices(batch, text):
                 ids, begins = codec.encode(part[text].to_pylist())
@@ -223,7 +224,7 @@ def decoder(spark: SparkSession, model_file: str):
 
     @F.pandas_udf("string")
     def decode(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = worker_codec(shared.value)
+        codec = worker_codec(shared)
         for ids in columns:
             yield ids.map(lambda x: None if x is None else codec.decode(x.tolist()))
 

@@ -20,6 +20,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -115,9 +116,9 @@ class TokenCounter:
 
 
 @lru_cache(maxsize=1)
-def worker_counter(definition: str, whole: frozenset[str]) -> TokenCounter:
+def worker_counter(tokenizer: Broadcast) -> TokenCounter:
     """The counter that all tasks of a Python worker share, with the words it has met."""
-    return TokenCounter(definition, whole)
+    return TokenCounter(*tokenizer.value)
 
 
 def token_count(spark: SparkSession, tokenizer_file: str) -> Column:
@@ -133,7 +134,7 @@ def token_count(spark: SparkSession, tokenizer_file: str) -> Column:
 
     @F.pandas_udf("long")
     def count(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = worker_counter(*shared.value)
+        counter = worker_counter(shared)
         for batch in texts:
             parts = range(0, len(batch), BATCH_TEXTS)
             counts = [counter.count_all(batch.iloc[i : i + BATCH_TEXTS].tolist()) for i in parts]
