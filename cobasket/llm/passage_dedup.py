@@ -67,17 +67,17 @@ def spread(hashes: np.ndarray, settled: np.ndarray, keys: np.ndarray, places: np
     return np.where(settled, own, hashes).view(np.int64)
 
 
-def repeated_anchors(docs: DataFrame, width: int) -> DataFrame:
+def repeated_anchors(docs: DataFrame, text: str, key: str, width: int) -> DataFrame:
     """For each document key the sub-windows that its windows name and that occur twice or more."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
-                words = find_words(part["text"])
+            for part in slices(batch, text):
+                words = find_words(part[text])
                 _, _, places, hashes = windows(words, width)
                 places, at = np.unique(places, return_index=True)
                 hashes = hashes[at]
-                keys = part["key"].to_numpy()[words.texts()[places]]
+                keys = part[key].to_numpy()[words.texts()[places]]
                 first, several = first_of_each(hashes, places)
                 later = first != np.arange(len(first))
                 yield pa.RecordBatch.from_pydict(
@@ -89,7 +89,7 @@ def repeated_anchors(docs: DataFrame, width: int) -> DataFrame:
                     }
                 )
 
-    found = docs.select("key", "text").mapInArrow(find, "key long, anchor long, deal long, repeats boolean")
+    found = docs.select(key, text).mapInArrow(find, "key long, anchor long, deal long, repeats boolean")
     times = F.count("*").over(Window.partitionBy("deal"))
     return (
         found.withColumn("times", times)
@@ -99,26 +99,27 @@ def repeated_anchors(docs: DataFrame, width: int) -> DataFrame:
     )
 
 
-def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
+def repeated_windows(docs: DataFrame, id: str, text: str, key: str, width: int) -> DataFrame:
     """For each document key the first words of windows that also start earlier in the corpus."""
+    (listed,) = free_names(docs, "anchors")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
-                words = find_words(part["text"])
+            for part in slices(batch, text):
+                words = find_words(part[text])
                 starts, hashes, _, anchors = windows(words, width)
-                repeated = pc.unique(pc.list_flatten(part["anchors"])).to_numpy().view(np.uint64)
+                repeated = pc.unique(pc.list_flatten(part[listed])).to_numpy().view(np.uint64)
                 kept = np.isin(anchors, repeated)
                 starts, hashes = starts[kept], hashes[kept]
                 texts = words.texts()[starts]
                 places = (starts - words.first[texts]).astype(np.int32)
-                rank = document_ranks(part, ["id", "key"])[texts]
+                rank = document_ranks(part, [id, key])[texts]
                 first, _ = first_of_each(hashes, rank, places)
                 later = (rank != rank[first]) | (places != places[first])
-                keys = part["key"].to_numpy()[texts]
+                keys = part[key].to_numpy()[texts]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        part["id"].take(pa.array(texts)),
+                        part[id].take(pa.array(texts)),
                         pa.array(keys),
                         pa.array(places),
                         pa.array(spread(hashes, later, keys, places)),
@@ -129,14 +130,15 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
 
     schema = T.StructType(
         [
-            docs.schema["id"],
+            T.StructField("id", docs.schema[id].dataType),
             T.StructField("key", T.LongType()),
             T.StructField("place", T.IntegerType()),
             T.StructField("deal", T.LongType()),
             T.StructField("later", T.BooleanType()),
         ]
     )
-    candidates = docs.join(repeated_anchors(docs, width), "key").mapInArrow(find, schema)
+    repeated = repeated_anchors(docs, text, key, width).select(F.col("key").alias(key), F.col("anchors").alias(listed))
+    candidates = docs.join(repeated, key).mapInArrow(find, schema)
     rank = F.rank().over(Window.partitionBy("deal").orderBy("id", "key", "place"))
     return (
         candidates.withColumn("rank", rank)
@@ -175,10 +177,8 @@ def without_repeated_passages(
     """
     docs = docs.drop("n_words", "removed", "kept_text")
     key, places = free_names(docs, "document_key", "removed_places")
-    rows = docs.select(
-        F.col(id).alias("id"), F.col(text).alias("text"), document_key(id, text).alias("key")
-    )
-    marked = repeated_windows(rows, width).select(F.col("key").alias(key), F.col("places").alias(places))
+    keyed = docs.withColumn(key, document_key(id, text))
+    marked = repeated_windows(keyed.select(id, text, key), id, text, key, width).select(F.col("key").alias(key), F.col("places").alias(places))
 
     added = T.StructType.fromDDL("n_words long, removed array<struct<begin:int,end:int>>, kept_text string")
     result = T.StructType([*docs.schema.fields, *added.fields])
@@ -203,7 +203,7 @@ def without_repeated_passages(
                     result.names,
                 )
 
-    joined = docs.withColumn(key, document_key(id, text)).join(marked, key, "left").drop(key)
+    joined = keyed.join(marked, key, "left").drop(key)
     return joined.mapInArrow(remove, result)
 
 
