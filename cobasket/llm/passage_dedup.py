@@ -57,14 +57,13 @@ def first_of_each(hashes: np.ndarray, *order: np.ndarray) -> tuple[np.ndarray, n
     return first, several
 
 
-def spread(hashes: np.ndarray, settled: np.ndarray, keys: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Shuffle keys: the hash, or a key of its own for each occurrence that is already settled.
+def spread(hashes: np.ndarray, settled: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Shuffle keys: the hash, or the document's own key for each occurrence that is already settled.
 
     A passage in a third of all documents then sends one row per slice of
     text to the task that compares it.
     """
-    own = mix(keys.astype(np.uint64) + mix(places.astype(np.uint64)))
-    return np.where(settled, own, hashes).view(np.int64)
+    return np.where(settled, mix(keys.astype(np.uint64)), hashes).view(np.int64)
 
 
 def repeated_anchors(docs: DataFrame, text: str, key: str, width: int) -> DataFrame:
@@ -84,7 +83,7 @@ def repeated_anchors(docs: DataFrame, text: str, key: str, width: int) -> DataFr
                     {
                         "key": keys,
                         "anchor": hashes.view(np.int64),
-                        "deal": spread(hashes, later, keys, places),
+                        "deal": spread(hashes, later, keys),
                         "repeats": several,
                     }
                 )
@@ -122,7 +121,7 @@ def repeated_windows(docs: DataFrame, id: str, text: str, key: str, width: int)
                         part[id].take(pa.array(texts)),
                         pa.array(keys),
                         pa.array(places),
-                        pa.array(spread(hashes, later, keys, places)),
+                        pa.array(spread(hashes, later, keys)),
                         pa.array(later),
                     ],
                     ["id", "key", "place", "deal", "later"],
