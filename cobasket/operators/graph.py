@@ -5,26 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cobasket.session import shared_dir
 
-def connected_components(edges: DataFrame, src: str = "item1", dst: str = "item2", max_rounds: int = 100) -> DataFrame:
+
+def connected_components(edges: DataFrame, src: str = "item1", dst: str = "item2") -> DataFrame:
     """Label every linked vertex with the smallest vertex id of its component.
 
     Min-label propagation: each round a vertex takes the smallest label
     among itself and its neighbours, then jumps to its label's label, which
-    halves path lengths.  Rounds are distributed joins and aggregates; the
-    driver only reads how many labels changed.  Labels are checkpointed to
-    the shared checkpoint folder every round, so lineage stays short and a
-    lost executor recomputes one round, not all of them.
+    halves path lengths.  Labels only fall, so the rounds come to an end.
+    Rounds are distributed joins and aggregates; the driver only reads how
+    many labels changed.  Labels are checkpointed to the shared checkpoint
+    folder every round, so lineage stays short and a lost executor recomputes
+    one round, not all of them.
 
     Returns ``product_id, cluster_id``.
     """
     both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
         edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))
     )
+    shared_dir(edges.sparkSession)
     both = both.checkpoint()
     labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "v")
     labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         neighbour = both.join(labels.withColumnRenamed("v", "b"), "b").groupBy("a").agg(F.min("label").alias("nl"))
         stepped = (
             labels.join(neighbour.withColumnRenamed("a", "v"), "v", "left")
@@ -39,6 +43,4 @@ def connected_components(edges: DataFrame, src: str = "item1", dst: str = "item2
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return labels.select(F.col("v").alias("product_id"), F.col("label").alias("cluster_id"))

@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cobasket.llm import exact_dedup, mixing, quality_rules, sentence_pieces
+from cobasket.llm import exact_dedup, jaccard_join, mixing, quality_rules, sentence_pieces
 from cobasket.llm.token_counts import token_count
 from cobasket.session import write_and_reread
 from cobasket.sources.tables import read_table
@@ -26,6 +26,11 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return exact_dedup.drop_copies(docs)
 
 
+def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keeps one of each group of texts that share most of their word shingles."""
+    return jaccard_join.keep_one_of_each(docs)
+
+
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats texts of small sources; every text stays."""
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -40,6 +45,7 @@ def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("quality rules", good_quality),
     ("exact dedup", without_copies),
+    ("near copies", without_near_copies),
     ("source mixing", mixed_sources),
     ("sentence pieces", encoded),
 ]
