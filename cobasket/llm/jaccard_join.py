@@ -12,7 +12,8 @@ The Jaccard distance is a metric, so pivots can divide the documents:
     this way without comparing all its pairs.
 3.  Regions that still hold documents of different groups are joined once
     more.  By the triangle inequality only documents whose distances to the
-    region's pivot differ by no more than the limit are compared.
+    region's pivot differ by no more than the limit are compared, and only
+    if the shingles from the region's on can be enough.
 
 Whole documents as first pivots would not do: most texts share nothing and
 are all equally far from any pivot.
@@ -41,7 +42,9 @@ from cobasket.sources.tables import read_table
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 #: The table that orders shingles by frequency has two to this power entries.
-FREQUENCY_BITS = 18
+FREQUENCY_BITS = 22
+CHUNK = 1 << 14
+MORE_CENTRES = 16
 
 
 @dataclass
@@ -104,18 +107,32 @@ def shingle_frequencies(rows: DataFrame) -> np.ndarray:
         table = np.zeros(1 << FREQUENCY_BITS, np.int64)
         for batch in batches:
             for part in slices(batch):
-                table += np.bincount(frequency_entry(ShingleSets.of(part["text"]).hashes), minlength=len(table))
-        entries = np.flatnonzero(table)
-        yield pa.RecordBatch.from_arrays([pa.array(entries), pa.array(table[entries])], ["entry", "n"])
+                np.add.at(table, frequency_entry(ShingleSets.of(part["text"]).hashes), 1)
+        chunks = range(len(table) // CHUNK)
+        counts = [table[c * CHUNK : (c + 1) * CHUNK].tobytes() for c in chunks]
+        yield pa.RecordBatch.from_arrays([pa.array(chunks), pa.array(counts)], ["chunk", "counts"])
 
-    counted = rows.select("text").mapInArrow(count, "entry long, n long").groupBy("entry").agg(F.sum("n").alias("n"))
-    found, table = counted.toArrow(), np.zeros(1 << FREQUENCY_BITS, np.int64)
-    table[found["entry"].to_numpy()] = found["n"].to_numpy()
-    return table
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for chunk, counts in zip(batch["chunk"].to_pylist(), batch["counts"], strict=True):
+                sums[chunk] = sums.get(chunk, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+        counts = pa.array([c.tobytes() for c in sums.values()], pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int64()), counts], ["chunk", "counts"])
+
+    schema = "chunk long, counts binary"
+    counted = rows.select("text").mapInArrow(count, schema).repartition("chunk").mapInArrow(add, schema)
+    table = np.zeros((1 << FREQUENCY_BITS) // CHUNK * CHUNK, np.int64).reshape(-1, CHUNK)
+    for row in counted.toLocalIterator():
+        table[row.chunk] += np.frombuffer(row.counts, np.int64)
+    return table.ravel().astype(np.int32 if table.max() < 1 << 31 else np.int64)
 
 
 def shared_regions(rows: DataFrame, percent: int) -> DataFrame:
-    """The regions of each set (``pivot, set, size``), without regions that hold one set only."""
+    """The regions of each set, without regions that hold one set only.
+
+    ``place`` is how many rarer shingles the set has than the region's.
+    """
     shared = rows.sparkSession.sparkContext.broadcast(shingle_frequencies(rows))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,15 +154,16 @@ def shared_regions(rows: DataFrame, percent: int) -> DataFrame:
                         "pivot": pivots.view(np.int64),
                         "set": keys[texts],
                         "size": sizes[texts],
+                        "place": place[near],
                         "deal": spread(pivots, first != np.arange(len(first)), keys[texts]),
                         "several": several,
                     }
                 )
 
-    dealt = rows.select("text").mapInArrow(deal, "pivot long, set long, size long, deal long, several boolean")
+    dealt = rows.select("text").mapInArrow(deal, "pivot long, set long, size long, place long, deal long, several boolean")
     region = Window.partitionBy("deal")
     met = F.col("several") | (F.min("set").over(region) != F.max("set").over(region))
-    return dealt.withColumn("met", met).where("met").select("pivot", "set", "size").distinct()
+    return dealt.withColumn("met", met).where("met").select("pivot", "set", "size", "place").distinct()
 
 
 def compared(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -188,34 +206,51 @@ def similar(size: Column, other: Column, percent: int) -> Column:
 def set_groups(regions: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The group (``label``) of each set that is similar to another one."""
     pivots = regions.groupBy("pivot").agg(F.min(F.struct("set", "size")).alias("centre"))
-    centred = regions.join(pivots, "pivot").select("pivot", "set", "size", "centre.set", "centre.size")
-    centred = centred.toDF("pivot", "set", "size", "centre", "centre_size")
+    centred = regions.join(pivots, "pivot").select("pivot", "set", "size", "place", "centre.set", "centre.size")
+    centred = centred.toDF("pivot", "set", "size", "place", "centre", "centre_size")
     spokes = centred.where((F.col("set") != F.col("centre")) & similar(F.col("size"), F.col("centre_size"), percent))
     spokes = spokes.select(F.col("centre").alias("a"), F.col("set").alias("b")).distinct()
     near = write_and_reread(compared(spokes, texts, percent), "similar-to-centre")
-    labels = write_and_reread(labels_of(near), "first-groups")
-
-    labelled = centred.join(labels, "set", "left").withColumn("label", F.coalesce("label", "set"))
-    mixed = (
-        labelled.groupBy("pivot").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    )
     distances = near.select(F.col("a").alias("centre"), F.col("b").alias("set"), "distance")
-    left = write_and_reread(
-        labelled.where("set != centre").join(mixed.select("pivot"), "pivot", "left_semi")
-        .join(distances, ["centre", "set"], "left").select("pivot", "set", "size", "label", "distance"),
-        "regions-left",
+    placed = centred.join(distances, ["centre", "set"], "left").withColumn(
+        "distance", F.when(F.col("set") == F.col("centre"), 0.0).otherwise(F.col("distance"))
+    )
+    left = still_mixed(placed.select("pivot", "set", "size", "place", "distance"), near)
+
+    # More centres join most of what is left of a large group, before all its pairs are looked at.
+    centres = left.groupBy("pivot", F.pmod("set", F.lit(MORE_CENTRES))).agg(
+        F.min(F.struct("set", "size", "place", "distance", "label")).alias("centre")
     )
-    other = left.toDF("pivot", "other", "other_size", "other_label", "other_distance")
+    more = write_and_reread(compared(candidates(left, centres.select("pivot", "centre.*"), percent), texts, percent),
+                            "similar-to-more-centres")
+    found = near.unionByName(more)
+    left = still_mixed(left.drop("label"), found)
+    rest = candidates(left, left, percent).join(more.select("a", "b"), ["a", "b"], "left_anti")
+    rest = write_and_reread(compared(rest, texts, percent), "similar-in-region")
+    return labels_of(found.unionByName(rest))
+
+
+def still_mixed(regions: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of regions whose sets are not yet all in one group, with the group so far as ``label``."""
+    labelled = regions.join(labels_of(found), "set", "left").withColumn("label", F.coalesce("label", "set"))
+    labelled = write_and_reread(labelled, "labelled-regions")
+    groups = labelled.groupBy("pivot").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    return labelled.join(groups.where("low != high").select("pivot"), "pivot", "left_semi")
+
+
+def candidates(some: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a < b`` of different groups that meet in a region and may be similar by all that is known."""
+    other = others.select("pivot", *[F.col(c).alias(f"other_{c}") for c in ("set", "size", "place", "distance", "label")])
     apart = F.abs(F.col("distance") - F.col("other_distance")) > 1 - percent / 100 + 1e-9
-    pairs = left.join(other, "pivot").where(
-        (F.col("set") < F.col("other"))
-        & (F.col("label") != F.col("other_label"))
+    # In the region of the rarest shingle that two sets share, all they share comes from there on.
+    most_shared = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    pairs = some.join(other, "pivot").where(
+        (F.col("label") != F.col("other_label"))
         & similar(F.col("size"), F.col("other_size"), percent)
+        & ((100 + percent) * most_shared >= percent * (F.col("size") + F.col("other_size")))
         & ~F.coalesce(apart, F.lit(False))
     )
-    pairs = pairs.select(F.col("set").alias("a"), F.col("other").alias("b")).distinct()
-    rest = write_and_reread(compared(pairs, texts, percent), "similar-in-region")
-    return labels_of(near.unionByName(rest))
+    return pairs.select(F.least("set", "other_set").alias("a"), F.greatest("set", "other_set").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", percent: int = MIN_PERCENT) -> DataFrame:
@@ -237,7 +272,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", per
     regions = write_and_reread(shared_regions(rows, percent), "shingle-regions")
     wanted = sets.join(regions.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.min("key").alias("key"))
     texts = rows.select("key", "text").join(wanted, "key").select("set", "text")
-    texts = write_and_reread(texts, "compared-texts").dropDuplicates(["set"])
+    texts = write_and_reread(texts.dropDuplicates(["set"]), "compared-texts")
     labels = set_groups(regions, texts, percent)
     labelled = sets.join(labels, "set", "left").withColumn("label", F.coalesce("label", "set"))
     smallest = labelled.where("size > 0").groupBy("label").agg(
