@@ -28,8 +28,8 @@ from tokenizers import Tokenizer
 from cobasket.sources.tables import read_table
 
 #: Words whose counts a Python worker remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 600_000
-BATCH_TEXTS = 500
+REMEMBERED_WORDS = 200_000
+BATCH_TEXTS = 200
 #: str.split() parts words at these characters, the tokenizer does not.
 SEPARATOR_CONTROLS = "\x1c\x1d\x1e\x1f"
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 
 _is_space = np.zeros(256, bool)
