@@ -15,9 +15,10 @@ from cobasket.operators.pairs import basket_pairs
 
 # HyperLogLog++ relative standard deviation for one global distinct count.
 DISTINCT_RSD = 0.01
-# Theta sketch size (log2 of nominal entries): exact below 4096 distinct
-# values per group, about 1.6% relative error above.
-THETA_LG_ENTRIES = 12
+# Theta sketch size (log2 of nominal entries): exact below 32768 distinct
+# values per group, about 0.55% relative error above, so that estimates of
+# tens of thousands of products all stay within 5%.
+THETA_LG_ENTRIES = 15
 
 
 def distinct_pairs_estimate(baskets_df: DataFrame, order_col: str = "order_id") -> DataFrame:

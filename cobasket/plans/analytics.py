@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cobasket.functions.times import utc_day
 from cobasket.operators import embeddings as embedding_ops
 from cobasket.operators import itemsets, metrics, sketches
 from cobasket.operators.baskets import basket_sizes
@@ -108,7 +109,7 @@ def store_top_pairs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 
 def weekly_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair counts per week of order placement; weeks start on Monday (UTC)."""
-    week = F.to_date(F.date_trunc("week", F.col("placed_at")))
+    week = F.trunc(utc_day("placed_at"), "week")
     return _keyed_counts(spark, data_dir, "week_start", week).select("week_start", "item1", "item2", "count")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cobasket.functions.ids import format_count_line, pairs_in
 from cobasket.operators import baskets as basket_ops
+from cobasket.operators import pairs as pair_ops
 from cobasket.operators import purchases as purchase_ops
 from cobasket.operators.counting import copurchase_counts as count_pairs
 from cobasket.operators.pairs import basket_pairs as expand_pairs
@@ -48,6 +49,19 @@ def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchase_ops.purchases(order_items(spark, data_dir), ORDER, ITEM)
 
 
+def canonical_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often two products are put in the cart one right after the other, in either order.
+
+    Copies of a cart entry count once, and entries without a position not at
+    all.  A product that follows itself pairs with itself.
+    """
+    entries = order_items(spark, data_dir).where(F.col("add_to_cart_order").isNotNull())
+    entries = entries.select(ORDER, F.col("add_to_cart_order").alias("place"), ITEM).distinct()
+    following = entries.select(ORDER, (F.col("place") - 1).alias("place"), F.col(ITEM).alias("next"))
+    steps = entries.join(following, [ORDER, "place"])
+    return pair_ops.canonical_pairs(steps, ITEM, "next").groupBy("item1", "item2").agg(F.count("*").alias("count"))
+
+
 def distinct_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct (order, product) rows."""
     return purchase_ops.distinct_purchases(order_items(spark, data_dir), ORDER, ITEM)
@@ -164,6 +178,13 @@ TOP_PAIRS_SQL = f"""
 SELECT * FROM ({COPURCHASE_COUNTS_SQL}) c ORDER BY "count" DESC, item1, item2 LIMIT 10
 """
 
+CANONICAL_PAIRS_SQL = """
+WITH e AS (SELECT DISTINCT order_id, add_to_cart_order AS place, product_id FROM order_items
+           WHERE add_to_cart_order IS NOT NULL)
+SELECT least(a.product_id, b.product_id) AS item1, greatest(a.product_id, b.product_id) AS item2, count(*) AS "count"
+FROM e a JOIN e b ON a.order_id = b.order_id AND b.place = a.place + 1 GROUP BY 1, 2
+"""
+
 PURCHASES_SQL = "SELECT order_id, product_id FROM order_items"
 
 BASKETS_SQL = """

@@ -97,31 +97,40 @@ def test_stream_stops_on_null(spark, tmp_path):
         start_pair_count_stream(stream, store, ckpt).awaitTermination()
 
 
-def test_windowed_stream_counts_each_closed_day_once(spark, tmp_path):
+def test_windowed_stream_keeps_late_lines_and_open_days(spark, tmp_path):
     import datetime as dt
 
     from cobasket.streaming.copurchase import start_windowed_pair_count_stream, windowed_pair_count_table
 
     src, out, ckpt = (str(tmp_path / n) for n in ("src", "out", "ckpt"))
-    day1 = dt.datetime(2026, 1, 5, 10)
-    day2 = dt.datetime(2026, 1, 6, 10)
-    headers = spark.createDataFrame(
-        [(1, day1), (2, day1), (3, day2), (4, dt.datetime(2026, 3, 1))], "order_id bigint, placed_at timestamp"
-    )
-    first = [(1, 10), (1, 20), (2, 10)]
-    second = [(2, 20), (3, 10), (3, 20), (3, 30), (4, 1), (4, 2)]
-    _write_load(spark, src, 0, first)
-    stream = spark.readStream.schema(SCHEMA + ", load int").parquet(src)
-    start_windowed_pair_count_stream(stream, headers, out, ckpt, delay="1 day").awaitTermination()
-    _write_load(spark, src, 1, second)
-    stream = spark.readStream.schema(SCHEMA + ", load int").parquet(src)
-    start_windowed_pair_count_stream(stream, headers, out, ckpt, delay="1 day").awaitTermination()
-    got = _sorted(windowed_pair_count_table(spark, out))
-    # Days 5 and 6 have closed once the order placed on March 1 moved the
-    # watermark; March 1 itself is still open.
-    assert got == [
-        (dt.date(2026, 1, 5), 10, 20, 2),
-        (dt.date(2026, 1, 6), 10, 20, 1),
-        (dt.date(2026, 1, 6), 10, 30, 1),
-        (dt.date(2026, 1, 6), 20, 30, 1),
+    days = {1: dt.datetime(2026, 1, 5, 10), 2: dt.datetime(2026, 1, 5, 23), 3: dt.datetime(2026, 1, 28)}
+    headers = spark.createDataFrame(list(days.items()), "order_id bigint, placed_at timestamp")
+    # The last load completes an order 23 days after its day.
+    for load, rows in enumerate([[(1, 10), (1, 20), (2, 10)], [(3, 1), (3, 2)], [(2, 20), (2, 30), (9, 9)]]):
+        _write_load(spark, src, load, rows)
+        stream = spark.readStream.schema(SCHEMA + ", load int").parquet(src)
+        start_windowed_pair_count_stream(stream, headers, out, ckpt).awaitTermination()
+    first, last = dt.date(2026, 1, 5), dt.date(2026, 1, 28)
+    assert _sorted(windowed_pair_count_table(spark, out)) == [
+        (first, 10, 20, 2, True), (first, 10, 30, 1, True), (first, 20, 30, 1, True), (last, 1, 2, 1, False),
     ]
+    with pytest.raises(ValueError):
+        start_windowed_pair_count_stream(stream, headers, out, str(tmp_path / "other"))
+
+
+def test_daily_merge_can_run_again_and_refuses_an_older_load(spark, tmp_path):
+    import datetime as dt
+
+    from cobasket.operators.incremental import PairCountStore
+    from cobasket.plans.incremental import merge_daily_pair_counts, merge_daily_purchases
+
+    rows = [(1, p, dt.datetime(2026, 1, 4 + p)) for p in (1, 2, 3)]
+    items = spark.createDataFrame(rows, "order_id bigint, product_id bigint, loaded_at timestamp")
+    for merge in (merge_daily_pair_counts, merge_daily_purchases):
+        root = str(tmp_path / merge.__name__)
+        merge(spark, items.where("product_id < 3"), root)
+        results = [_sorted(merge(spark, items, root)) for _ in range(2)]
+        assert len(results[0]) == 3 and results[0] == results[1]
+    store = PairCountStore(spark, str(tmp_path / "merge_daily_pair_counts"))
+    with pytest.raises(ValueError):
+        store.merge("2026-01-01", items)

@@ -10,6 +10,7 @@ CASES = [
     (copurchase.copurchase_counts, copurchase.COPURCHASE_COUNTS_SQL),
     (copurchase.ranked_pair_counts, copurchase.COPURCHASE_COUNTS_SQL),
     (copurchase.top_pairs, copurchase.TOP_PAIRS_SQL),
+    (copurchase.canonical_pairs, copurchase.CANONICAL_PAIRS_SQL),
     (copurchase.purchases, copurchase.PURCHASES_SQL),
     (copurchase.distinct_purchases, copurchase.DISTINCT_PURCHASES_SQL),
     (copurchase.baskets, copurchase.BASKETS_SQL),
@@ -62,3 +63,12 @@ def test_odd_tables(spark, data_root, query, sql):
 def test_upsert_matches_sql(spark, small_dir):
     got = incremental.order_items_upsert(spark, small_dir)
     assert rows_of(got) == duck_rows(small_dir, incremental.ORDER_ITEMS_UPSERT_SQL)
+
+
+def test_weeks_do_not_depend_on_the_session_time_zone(spark, small_dir):
+    want = duck_rows(small_dir, analytics.WEEKLY_PAIR_COUNTS_SQL)
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert rows_of(analytics.weekly_pair_counts(spark, small_dir)) == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
