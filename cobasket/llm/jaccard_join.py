@@ -108,9 +108,9 @@ def shingle_frequencies(rows: DataFrame) -> np.ndarray:
         for batch in batches:
             for part in slices(batch):
                 np.add.at(table, frequency_entry(ShingleSets.of(part["text"]).hashes), 1)
-        chunks = range(len(table) // CHUNK)
-        counts = [table[c * CHUNK : (c + 1) * CHUNK].tobytes() for c in chunks]
-        yield pa.RecordBatch.from_arrays([pa.array(chunks), pa.array(counts)], ["chunk", "counts"])
+        for chunk in range(len(table) // CHUNK):
+            counts = table[chunk * CHUNK : (chunk + 1) * CHUNK].tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([counts])], ["chunk", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}

@@ -36,7 +36,9 @@ UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 WORD = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+")
 #: Words whose ids a Python worker remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 100_000
+#: Threads that encode the words of a batch, unless RAYON_NUM_THREADS says otherwise; each has memory of its own.
+THREADS = 2
 
 
 def fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -184,6 +186,7 @@ class PieceCodec:
 @lru_cache(maxsize=1)
 def worker_codec(model: Broadcast) -> PieceCodec:
     """The codec that all tasks of a Python worker share, with the words it has met."""
+    os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))
     return PieceCodec(model.value)
 
 
