@@ -134,3 +134,23 @@ def test_daily_merge_can_run_again_and_refuses_an_older_load(spark, tmp_path):
     store = PairCountStore(spark, str(tmp_path / "merge_daily_pair_counts"))
     with pytest.raises(ValueError):
         store.merge("2026-01-01", items)
+
+
+def test_a_merge_writes_only_its_changes_and_folds_keep_the_result(spark, tmp_path, monkeypatch):
+    from cobasket.operators import incremental
+
+    monkeypatch.setattr(incremental, "FOLD_AFTER", 3)
+    store = PairCountStore(spark, str(tmp_path / "store"), track_sizes=True)
+    # The second load completes a bulk order of the first one.
+    loads = [[(o, p) for o in range(300) for p in range(o % 40)] + [(999, p) for p in range(400)]]
+    loads += [[(999, 400)], [(7, 500), (7, 1)], [(8, 500)], [(999, 401)], [(1000, 1)]]
+    written = []
+    for i, load in enumerate(loads):
+        store.merge(f"{i:03d}", spark.createDataFrame(load, SCHEMA))
+        written.append(sum(f.stat().st_size for f in (tmp_path / "store").rglob("*.parquet")))
+    assert written[2] - written[1] < written[0] / 10
+    assert len(store.log.changes()) <= 4
+    every = spark.createDataFrame([r for load in loads for r in load], SCHEMA)
+    assert _sorted(store.counts()) == _sorted(copurchase_counts(every))
+    sizes = every.distinct().groupBy("order_id").count().groupBy("count").agg({"*": "count"})
+    assert _sorted(store.sizes()) == _sorted(sizes)
