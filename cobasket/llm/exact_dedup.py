@@ -48,11 +48,12 @@ def with_copy_groups(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
         .select(length, prefix, F.lit(True).alias(shared))
     )
     hashed = keyed.join(prefixes, [length, prefix], "left").withColumn(
-        full, F.when(F.col(shared), F.sha2(plain, 256))
+        # Texts already known to be alone are spread by id; a null key would gather them in one task.
+        full, F.when(F.col(shared), F.sha2(plain, 256)).otherwise(F.xxhash64(F.col(id), F.col(length)).cast("string"))
     )
     rank = F.struct((-F.length(text_or_empty(text))).alias("n"), F.col(id).isNull().alias("no_id"), F.col(id).alias("id"))
     groups = (
-        hashed.where(F.col(full).isNotNull())
+        hashed.where(F.col(shared))
         .groupBy(full)
         .agg(F.count("*").alias(size), F.min(rank).alias(best))
         .where(F.col(size) > 1)
