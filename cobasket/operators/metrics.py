@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.operators.ranking import top_k_per_group
@@ -27,11 +27,19 @@ def product_orders(baskets_df: DataFrame, items_col: str = "items", item_out: st
     )
 
 
+def both_directions() -> Column:
+    """A generator of ``product_id, partner_id`` for each order of ``item1`` and ``item2``."""
+    there = F.struct(F.col("item1").alias("product_id"), F.col("item2").alias("partner_id"))
+    back = F.struct(F.col("item2").alias("product_id"), F.col("item1").alias("partner_id"))
+    return F.inline(F.array(there, back))
+
+
 def directed_pairs(counts: DataFrame, count_col: str = "count") -> DataFrame:
-    """Both directions of every pair: ``product_id, partner_id, count``."""
-    fwd = counts.select(F.col("item1").alias("product_id"), F.col("item2").alias("partner_id"), count_col)
-    back = counts.select(F.col("item2").alias("product_id"), F.col("item1").alias("partner_id"), count_col)
-    return fwd.unionByName(back)
+    """Both directions of every pair: ``product_id, partner_id, count``.
+
+    Both come out of the same row, so the pairs are counted once.
+    """
+    return counts.select(both_directions(), count_col).select("product_id", "partner_id", count_col)
 
 
 def top_partners(counts: DataFrame, k: int = 5) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cobasket.functions.ids import pairs_in
 from cobasket.operators.counting import pair_counts
+from cobasket.operators.metrics import both_directions
 from cobasket.operators.pairs import basket_pairs
 
 # HyperLogLog++ relative standard deviation for one global distinct count.
@@ -47,11 +48,8 @@ def partner_count_estimates(baskets_df: DataFrame, order_col: str = "order_id")
     map-side and never shuffled one by one.
     """
     pairs = basket_pairs(baskets_df, order_col, "items")
-    both = pairs.select(F.col("item1").alias("product_id"), F.col("item2").alias("partner")).unionByName(
-        pairs.select(F.col("item2").alias("product_id"), F.col("item1").alias("partner"))
-    )
-    return both.groupBy("product_id").agg(
-        F.theta_sketch_estimate(F.theta_sketch_agg("partner", THETA_LG_ENTRIES)).cast("double").alias("partners_est")
+    return pairs.select(both_directions()).groupBy("product_id").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("partner_id", THETA_LG_ENTRIES)).cast("double").alias("partners_est")
     )
 
 

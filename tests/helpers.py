@@ -20,6 +20,6 @@ def rows_of(df):
 def duck_rows(data_dir, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("order_items", "order_headers", "order_feed", "products"):
+    for t in ("order_items", "order_headers", "order_feed", "order_returns", "products"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return sorted(repr(tuple(norm(x) for x in r)) for r in con.execute(sql).fetchall())

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cobasket.plans import analytics, copurchase, feed, incremental, validation
+from cobasket.plans import analytics, copurchase, feed, incremental, merchandising, validation
 
 from helpers import duck_rows, rows_of
 
@@ -41,6 +41,11 @@ CASES = [
     (validation.orphan_order_items, validation.ORPHAN_ORDER_ITEMS_SQL),
     (validation.late_order_lines, validation.LATE_ORDER_LINES_SQL),
     (validation.order_items_dedup, validation.ORDER_ITEMS_DEDUP_SQL),
+    (merchandising.repeat_basket_pairs, merchandising.REPEAT_BASKET_PAIRS_SQL),
+    (merchandising.net_basket_pairs, merchandising.NET_BASKET_PAIRS_SQL),
+    (merchandising.pair_lift_by_department, merchandising.PAIR_LIFT_BY_DEPARTMENT_SQL),
+    (merchandising.substitute_products, merchandising.SUBSTITUTE_PRODUCTS_SQL),
+    (merchandising.dialect_pair_count_differences, merchandising.DIALECT_PAIR_COUNT_DIFFERENCES_SQL),
 ]
 
 
