@@ -53,7 +53,8 @@ def with_copy_groups(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     )
     rank = F.struct((-F.length(text_or_empty(text))).alias("n"), F.col(id).isNull().alias("no_id"), F.col(id).alias("id"))
     groups = (
-        hashed.where(F.col(shared))
+        # Full hashes by their 64 digits: a filter on the join's own column would shuffle the texts again.
+        hashed.where(F.length(full) == 64)
         .groupBy(full)
         .agg(F.count("*").alias(size), F.min(rank).alias(best))
         .where(F.col(size) > 1)
