@@ -7,8 +7,9 @@ follows from how many different bytes came after it, and the bytes that it
 knows are excluded from the shorter contexts below.
 
 Contexts and words are counted over all training texts in Spark.  What tasks
-carry along is bounded: the most frequent contexts and words.  Counts of all
-other words are joined to the documents that use them.
+carry along is bounded: the most frequent contexts, each with all bytes that
+followed it, and the most frequent words.  All other contexts and words are
+joined to the documents that use them, so scores don't depend on the bounds.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,15 +97,16 @@ def corpus_counts(texts: DataFrame) -> DataFrame:
     return found.groupBy("kind", "code").agg(F.sum("n").alias("n"))
 
 
-def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """The rows with the largest ``n``, at most ``limit`` of them."""
+def most_frequent(counts: DataFrame, limit: int, size: Column | None = None) -> Column:
+    """Whether a row is among those with the largest ``n`` whose sizes, one each by default, add up to ``limit`` at most."""
     step = F.floor(F.log2("n") * 8)
+    sizes = F.sum(F.lit(1) if size is None else size).alias("size")
     left, least = limit, float("inf")
-    for row in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
-        if row["count"] > left:
+    for row in counts.groupBy(step.alias("step")).agg(sizes).orderBy(F.desc("step")).collect():
+        if row["size"] > left:
             break
-        left, least = left - row["count"], row["step"]
-    return counts.where(step >= F.lit(least))
+        left, least = left - row["size"], row["step"]
+    return step >= F.lit(least)
 
 
 def sorted_table(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -131,11 +134,15 @@ class ByteModel:
     ``strings[m]`` holds the sorted contexts of ``m`` bytes with the byte
     that followed.  Symbols of a context are always known to the next shorter
     one too, so what a context excludes there is a constant of the context.
+
+    Each context comes with all its strings and all its shorter contexts.  A
+    model that isn't ``whole`` lacks some contexts of the training texts.
     """
 
-    def __init__(self, strings: list[tuple[np.ndarray, np.ndarray]]):
+    def __init__(self, strings: list[tuple[np.ndarray, np.ndarray]], whole: bool = True):
+        self.whole = whole
         self.strings = [codes for codes, _ in strings]
-        self.log_counts = [np.log(n) for _, n in strings]
+        self.counts = [n for _, n in strings]
         self.direct, self.contexts, self.escape, self.rest, self.rest_escape = [], [], [], [], []
         shorter = None
         for m, (codes, n) in enumerate(strings):
@@ -159,7 +166,10 @@ class ByteModel:
         self.new_byte = -np.log(256 - min(255, len(self.strings[0])))
 
     def log_probabilities(self, codes: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each byte's probability after its context."""
+        """The natural logarithm of each byte's probability after its context.
+
+        It is NaN where the full context may be one that the model lacks.
+        """
         result = np.zeros(len(codes))
         left = np.arange(len(codes))
         escaped = np.full(len(codes), -1)
@@ -170,9 +180,11 @@ class ByteModel:
             fresh, after = hit & ~before, hit & before
             result[left[fresh]] += self.direct[m][rows[fresh]]
             if m < ORDER:
-                result[left[after]] += self.log_counts[m][rows[after]] - self.rest[m + 1][escaped[after]]
+                result[left[after]] += np.log(self.counts[m][rows[after]]) - self.rest[m + 1][escaped[after]]
             left, strings, escaped = left[~hit], strings[~hit], escaped[~hit]
             contexts = find(self.contexts[m], strings >> np.uint64(8))
+            if m == ORDER and not self.whole:
+                result[left[contexts < 0]] = np.nan
             fresh, after = (contexts >= 0) & (escaped < 0), escaped >= 0
             result[left[fresh]] += self.escape[m][contexts[fresh]]
             if m < ORDER:
@@ -182,16 +194,88 @@ class ByteModel:
         return result
 
 
-def byte_model(counts: DataFrame) -> ByteModel:
-    """The trie of the most frequent contexts; ``counts`` has full-length strings by ``code``."""
+    def strings_after(self, contexts: np.ndarray, m: int) -> tuple[np.ndarray, np.ndarray]:
+        """The strings of those of the contexts, given in full length, whose last ``m`` bytes the model has."""
+        wanted = np.unique(lowest(contexts, m)) << np.uint64(8)
+        begins = np.searchsorted(self.strings[m], wanted)
+        sizes = np.searchsorted(self.strings[m], wanted + np.uint64(256)) - begins
+        rows = np.arange(sizes.sum()) + np.repeat(begins - np.cumsum(sizes) + sizes, sizes)
+        return self.strings[m][rows], self.counts[m][rows]
+
+
+def byte_contexts(counts: DataFrame) -> DataFrame:
+    """Each context by ``order`` and ``context``, its count ``n`` and its ``strings``; ``counts`` has full-length ones."""
     orders = F.explode(F.sequence(F.lit(0), F.lit(ORDER))).alias("order")
     masks = F.array(*[F.lit((1 << 8 * (m + 1)) - 1).cast("long") for m in range(ORDER + 1)])
     code = F.col("code").bitwiseAND(masks[F.col("order")])
     strings = (
         counts.select("code", "n", orders).groupBy("order", code.alias("code")).agg(F.sum("n").alias("n"))
     )
-    kept = most_frequent(write_and_reread(strings, "byte-contexts"), MAX_CONTEXT_BYTES)
-    return ByteModel([sorted_table(kept.where(F.col("order") == m)) for m in range(ORDER + 1)])
+    return strings.groupBy("order", F.shiftright("code", 8).alias("context")).agg(
+        F.sum("n").alias("n"), F.collect_list(F.struct("order", "code", "n")).alias("strings")
+    )
+
+
+def byte_model(contexts: DataFrame) -> tuple[ByteModel, DataFrame]:
+    """The trie of the most frequent contexts, and the contexts that it lacks."""
+    kept = (F.col("order") == 0) | most_frequent(contexts, MAX_CONTEXT_BYTES, F.size("strings"))
+    strings, others = contexts.where(kept).select(F.inline("strings")), contexts.where(~kept)
+    tables = [sorted_table(strings.where(F.col("order") == m)) for m in range(ORDER + 1)]
+    return ByteModel(tables, whole=others.isEmpty()), others
+
+
+def other_log_probabilities(strings: DataFrame, shared: Broadcast, contexts: DataFrame) -> DataFrame:
+    """``log_p`` of each different ``code`` in ``strings``, whose full contexts the shared model lacks.
+
+    Contexts that the model lacks are looked up in ``contexts``.  With those
+    that it has they make up a small model that is whole for these strings.
+    """
+
+    def lacking(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value[0]
+        for batch in batches:
+            codes = batch["code"].to_numpy().view(np.uint64)
+            for m in range(1, ORDER + 1):
+                ends = lowest(codes >> np.uint64(8), m)
+                other = find(model.contexts[m], ends) < 0
+                columns = [codes[other].view(np.int64), np.full(other.sum(), m, np.int32), ends[other].view(np.int64)]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["code", "order", "context"])
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value[0]
+        for batch in batches:
+            codes = batch["code"].to_numpy().view(np.uint64)
+            order, code, n = (x.to_numpy() for x in batch["strings"].flatten().flatten().flatten())
+            tables = []
+            for m in range(ORDER + 1):
+                known, known_n = model.strings_after(codes >> np.uint64(8), m)
+                found, first = np.unique(code[order == m].view(np.uint64), return_index=True)
+                tables.append(totals(np.concatenate([known, found]), np.concatenate([known_n, n[order == m][first]])))
+            log_p = ByteModel(tables).log_probabilities(codes)
+            yield pa.RecordBatch.from_arrays([batch["code"], pa.array(log_p)], ["code", "log_p"])
+
+    return (
+        strings.select("code")
+        .distinct()
+        .mapInArrow(lacking, "code long, order int, context long")
+        .join(contexts.select("order", "context", "strings"), ["order", "context"], "left")
+        .groupBy("code")
+        .agg(F.collect_list("strings").alias("strings"))
+        .mapInArrow(look_up, "code long, log_p double")
+    )
+
+
+def with_other_strings(known: DataFrame, shared: Broadcast, contexts: DataFrame) -> DataFrame:
+    """``known`` with the strings that each row lists in ``others`` added to its ``score``."""
+    known = write_and_reread(known, "known-scores")
+    strings = known.select("key", F.posexplode("others").alias("place", "code"))
+    # Rows that repeat id and text add up under one key, so sums are divided by their number.
+    more = (
+        strings.join(other_log_probabilities(strings, shared, contexts), "code")
+        .groupBy("key")
+        .agg((F.sum("log_p") / F.count_if(F.col("place") == 0) / F.log(F.lit(10.0))).alias("more_score"))
+    )
+    return known.join(more, "key", "left").withColumn("score", F.col("score") + F.coalesce("more_score", F.lit(0.0)))
 
 
 def scored(docs: DataFrame, training: Column, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -209,10 +293,11 @@ def scored(docs: DataFrame, training: Column, id: str = "doc_id", text: str = "t
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), document_key(id, text).alias("key"),
                        F.coalesce(training, F.lit(False)).alias("learned"))
     counts = write_and_reread(corpus_counts(rows.where("learned")), "corpus-counts")
-    model = byte_model(counts.where(F.col("kind") == BYTES))
+    contexts = write_and_reread(byte_contexts(counts.where(F.col("kind") == BYTES)), "byte-contexts")
+    model, other_contexts = byte_model(contexts)
     words = counts.where(F.col("kind") == WORD)
     n_train, n_different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = most_frequent(words, MAX_WORDS)
+    frequent = words.where(most_frequent(words, MAX_WORDS))
     context = docs.sparkSession.sparkContext
     shared = context.broadcast((model, *sorted_table(frequent)))
 
@@ -227,15 +312,20 @@ def scored(docs: DataFrame, training: Column, id: str = "doc_id", text: str = "t
                 texts = np.concatenate([words.texts(), np.arange(size)])
                 found = find(known, hashes)
                 codes, of_text = byte_strings(part["text"])
-                sums = np.bincount(of_text, model.log_probabilities(codes), size) / np.log(10)
+                log_p = model.log_probabilities(codes)
+                other = np.isnan(log_p)
+                sums = np.bincount(of_text, np.where(other, 0, log_p), size) / np.log(10)
+                bounds = np.concatenate([[0], np.cumsum(np.bincount(of_text[other], minlength=size))])
                 columns = [
                     pa.array(np.bincount(texts, minlength=size)),
                     pa.array(np.bincount(texts[found >= 0], minlength=size)),
                     pa.array(np.bincount(texts, logs[found], size)),
                     pa.array(sums),
+                    pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(codes[other].view(np.int64))),
                 ]
                 yield pa.RecordBatch.from_arrays(
-                    [part["id"], part["key"], *columns], ["id", "key", "n_tokens", "n_known", "logs", "score"]
+                    [part["id"], part["key"], *columns],
+                    ["id", "key", "n_tokens", "n_known", "logs", "score", "others"],
                 )
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -257,8 +347,10 @@ def scored(docs: DataFrame, training: Column, id: str = "doc_id", text: str = "t
 
     kind = docs.schema[id].dataType.simpleString()
     known = rows.select("id", "key", "text").mapInArrow(
-        score, f"id {kind}, key long, n_tokens long, n_known long, logs double, score double"
+        score, f"id {kind}, key long, n_tokens long, n_known long, logs double, score double, others array<long>"
     )
+    if not model.whole:
+        known = with_other_strings(known, shared, other_contexts)
     # Rows that repeat id and text add up under one key, so sums are divided by their number.
     is_word, times = ~F.col("is_row"), F.count_if("is_row")
     others = (

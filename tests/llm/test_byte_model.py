@@ -48,6 +48,21 @@ def test_base_score_by_definition(spark, monkeypatch, carried):
     assert all(r.score < 0 for r in result)
 
 
+@pytest.mark.parametrize("carried", [byte_model.MAX_CONTEXT_BYTES, 150, 0])
+def test_scores_do_not_depend_on_how_many_contexts_tasks_carry(spark, monkeypatch, carried):
+    monkeypatch.setattr(byte_model, "MAX_CONTEXT_BYTES", carried)
+    texts = ["the cat and the hat", "the bat and a cat", None, "", "that ethic", "zebra é", "the cat sat", "a hat", "quiz"]
+    rows = [(i, t, "k", 1, i % 4 != 0) for i, t in enumerate(texts)]
+    rows.append(rows[6])
+    model = model_of([t for _, t, *_, learned in rows if learned])
+    want = []
+    for i, t, *_ in rows:
+        codes, _ = byte_strings(pa.array([t], pa.string()))
+        want.append((i, pytest.approx(model.log_probabilities(codes).sum() / math.log(10))))
+    result = scored(spark.createDataFrame(rows, SCHEMA), F.col("learn")).collect()
+    assert sorted((r.doc_id, r.score) for r in result) == sorted(want, key=lambda x: x[0])
+
+
 def test_held_out_texts_beat_the_word_base(spark):
     texts = [f"the {a}ing {b}er goes {c}ly" for a in ("walk", "talk", "sing") for b in ("bak", "mak") for c in ("slow", "kind")]
     rows = [(i, t, "k", 1, i % 3 != 0) for i, t in enumerate(texts)]
