@@ -1,11 +1,12 @@
 """Quality rules whose cutoffs carry a guarantee on good texts.
 
 Every rule compares one measure of a text with a cutoff.  Cutoffs are not
-set by hand: of a grid of candidates, a rule takes the strictest one for
-which labelled texts prove, by an exact binomial bound, that it rejects at
-most a small share of good texts.  The proof is made for every stratum (such
-as a language) on its own, and the error probability is divided by the number
-of all tests made.  Everything runs as Spark expressions.
+set by hand: all rules tighten together along a fixed sequence, up to the
+strictest step for which labelled texts prove, by an exact binomial bound,
+that the rules between them reject at most a small share of good texts.  The
+proof is made for every stratum (such as a language) on its own, and the error
+probability is divided by the number of strata.  Everything runs as Spark
+expressions.
 """
 
 from __future__ import annotations
@@ -98,7 +99,7 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     ).drop(listed)
 
 
-#: Share of good texts of a stratum that all rules together may reject, and the chance that this fails anywhere.
+#: Share of good texts of a stratum, of those that pass the base rules, that all others together may reject, and the chance that this fails anywhere.
 MAX_FALSE_REJECTION = 0.01
 ERROR_PROBABILITY = 0.05
 
@@ -138,28 +139,29 @@ def at_most(k: Column, n: Column, share: float) -> Column:
 def learned_cutoffs(good: DataFrame, stratum: str) -> DataFrame:
     """One row per stratum: for every rule its cutoff, or null where nothing is proven.
 
-    ``good`` holds measures of texts that were labelled good.  Candidates of
-    a rule are tested from lax to strict and testing ends at the first
-    failure, so only rules and strata count as separate tests.  Of a good
-    text's measures only counts per candidate leave a task.
+    ``good`` holds measures of texts that were labelled good and pass the base
+    rules.  All rules tighten together, step by step, and what they reject
+    between them is tested.  Testing ends at the first failure, so only strata
+    count as separate tests, and of these only ones with enough labels to
+    pass any.  Of a good text's measures only counts per step leave a task.
     """
     measures = rules()
-    rejected = [
-        F.array(*[F.count_if(value > c) for c in cutoffs]).alias(rule) for rule, (value, cutoffs) in measures.items()
-    ]
-    counted = good.groupBy(stratum).agg(F.count("*").alias("n_good"), *rejected)
-    tests = counted.select((F.count("*") * len(measures)).alias("n_tests"))
-
-    def strictest(rule: str, cutoffs: list[float]) -> Column:
-        share = MAX_FALSE_REJECTION / len(measures)
-        tried = F.arrays_zip(F.col(rule).alias("k"), F.array(*map(F.lit, cutoffs)).alias("cutoff"))
-        proven = F.filter(
-            tried, lambda t: at_most(t["k"], F.col("n_good"), share) <= ERROR_PROBABILITY / F.col("n_tests")
-        )
-        return F.array_min(F.transform(proven, lambda t: t["cutoff"])).alias(rule)
-
-    return counted.join(F.broadcast(tests)).select(
-        stratum, *[strictest(rule, cutoffs) for rule, (_, cutoffs) in measures.items()]
+    n_steps = max(len(cutoffs) for _, cutoffs in measures.values())
+    steps = {rule: [c[i * len(c) // n_steps] for i in range(n_steps)] for rule, (_, c) in measures.items()}
+    passed = [F.size(F.filter(F.array(*map(F.lit, steps[r])), lambda c: v <= c)) for r, (v, _) in measures.items()]
+    rejected = F.array(*[F.count_if(F.col("n_passed") <= i) for i in range(n_steps)]).alias("rejected")
+    first_failures = good.select(stratum, F.least(*passed).alias("n_passed"))
+    counted = first_failures.groupBy(stratum).agg(F.count("*").alias("n_good"), rejected)
+    testable = F.pow(F.lit(1 - MAX_FALSE_REJECTION), "n_good") <= ERROR_PROBABILITY
+    tests = counted.select(F.greatest(F.count_if(testable), F.lit(1)).alias("n_tests"))
+    proven = F.filter(
+        "rejected",
+        lambda k: at_most(k, F.col("n_good"), MAX_FALSE_REJECTION) <= ERROR_PROBABILITY / F.col("n_tests"),
+    )
+    return (
+        counted.join(F.broadcast(tests))
+        .withColumn("n_proven", F.size(proven))
+        .select(stratum, *[F.get(F.array(*map(F.lit, c)), F.col("n_proven") - 1).alias(r) for r, c in steps.items()])
     )
 
 
@@ -182,9 +184,9 @@ def judged(
         with_measures(rows).withColumn("text_key", document_key("id", "text")).drop("text"), "quality-measures"
     )
     is_good = labels.where(F.col("quality") == 1).select(F.col(id).alias("id")).distinct()
-    cutoffs = learned_cutoffs(measured.join(is_good, "id", "left_semi"), "stratum").withColumnRenamed("stratum", "of")
-    cutoffs = write_and_reread(cutoffs, "quality-cutoffs")
     base = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    good = measured.where(~base).join(is_good, "id", "left_semi")
+    cutoffs = write_and_reread(learned_cutoffs(good, "stratum").withColumnRenamed("stratum", "of"), "quality-cutoffs")
     above = [F.coalesce(value > cutoffs[rule], F.lit(False)) for rule, (value, _) in rules().items()]
     return measured.join(cutoffs, F.col("stratum").eqNullSafe(F.col("of")), "left").select(
         F.col("id").alias(id),

@@ -93,6 +93,17 @@ def test_learned_cutoffs_reject_junk_and_spare_good_texts(spark):
     assert judged(table.limit(0), labels).count() == 0
 
 
+def test_cutoffs_need_few_labels_in_a_stratum(spark):
+    words = " ".join(f"word{i}" for i in range(30))
+    langs = {"en": 450, "de": 450, "fr": 20, "es": 20, "it": 20}
+    good = [(f"{words} {i}", lang) for lang, n in langs.items() for i in range(n)]
+    junk = [(f"{words} {'$$$ ' * 7} {i}", lang) for lang in langs for i in range(5)]
+    rows = [(i, text, lang, None) for i, (text, lang) in enumerate(good + junk)]
+    labels = spark.createDataFrame([(i, int(i < len(good))) for i in range(len(rows))], "doc_id long, quality int")
+    rejected = judged(docs(spark, rows), labels).where("not kept and not base_failed")
+    assert {r.doc_id for r in rejected.collect()} == {i for i, _, lang, _ in rows[len(good):] if lang in ("en", "de")}
+
+
 def test_mixing_keeps_every_text_and_lifts_small_sources(spark):
     sizes = {"big": 3000, "middle": 900, "small": 300, None: 100}
     rows = [(i, f"text {i}", None, s) for s, n in sizes.items() for i in range(n)] + [(1, None, None, "big")]
