@@ -21,6 +21,9 @@ MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 
 _is_space = np.zeros(256, bool)
 _is_space[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+#: Bytes that part terms: ASCII other than digits and letters.
+NOT_IN_TERMS = np.zeros(256, bool)
+NOT_IN_TERMS[:128] = [not chr(b).isalnum() for b in range(128)]
 _byte_values = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
 _lower_bytes = np.arange(256, dtype=np.uint8)
 _lower_bytes[65:91] += 32
@@ -107,12 +110,15 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts())
 
 
-def find_words(column: pa.Array, lower: bool = False) -> Words:
-    """The words of every text; ``lower`` turns A-Z into a-z first.  A null text has none."""
+def find_words(column: pa.Array, lower: bool = False, apart: np.ndarray = _is_space) -> Words:
+    """The words of every text; ``lower`` turns A-Z into a-z first.  A null text has none.
+
+    ``apart`` tells for each byte value whether it parts words.
+    """
     data, bounds = text_bytes(column)
     if lower:
         data = _lower_bytes[data]
-    inside = ~_is_space[data]
+    inside = ~apart[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
