@@ -14,10 +14,11 @@ def purchases(
     item_col: str = "product_id",
     order_out: str = "order_id",
     item_out: str = "product_id",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Project a table to its basket key and product, failing on a null id.
 
-    Ids keep their input type.  The null guard sits in the id expressions
+    Ids keep their input type; columns named in ``keep`` stay.  The null guard sits in the id expressions
     *and* in a filter over them, so the query fails even when the caller only
     counts rows or keeps one column (column pruning would otherwise drop an
     unused guard).  The filter is always true when it does not raise, so it
@@ -25,7 +26,7 @@ def purchases(
     """
     order = require_present(order_col, order_col).alias(order_out)
     item = require_present(item_col, item_col).alias(item_out)
-    return df.select(order, item).where(F.col(order_out).isNotNull() & F.col(item_out).isNotNull())
+    return df.select(order, item, *keep).where(F.col(order_out).isNotNull() & F.col(item_out).isNotNull())
 
 
 def distinct_purchases(

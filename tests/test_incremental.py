@@ -27,23 +27,26 @@ LOADS = [
 def test_store_equals_batch_and_replay_is_a_no_op(spark, tmp_path):
     store = PairCountStore(spark, str(tmp_path / "store"), track_sizes=True)
     for i, load in enumerate(LOADS):
-        assert store.merge(f"{i:03d}", spark.createDataFrame(load, SCHEMA))
+        store.merge(spark.createDataFrame(load, SCHEMA), f"{i:03d}")
     every = [r for load in LOADS for r in load]
     batch = copurchase_counts(spark.createDataFrame(every, SCHEMA))
     assert _sorted(store.counts()) == _sorted(batch)
-    assert not store.merge("001", spark.createDataFrame(LOADS[1], SCHEMA))
-    assert _sorted(store.counts()) == _sorted(batch)
+    for i in (1, 2):
+        store.merge(spark.createDataFrame(LOADS[i], SCHEMA), f"{i:03d}")
+        assert _sorted(store.counts()) == _sorted(batch)
+    earlier = copurchase_counts(spark.createDataFrame(LOADS[0] + LOADS[1], SCHEMA))
+    assert _sorted(store.counts(up_to="001")) == _sorted(earlier)
     assert _sorted(store.sizes()) == [(2, 2), (4, 1)]
 
 
 def test_restart_resumes_at_first_unmerged_load(spark, tmp_path):
     root = str(tmp_path / "store")
     first = PairCountStore(spark, root)
-    first.merge("000", spark.createDataFrame(LOADS[0], SCHEMA))
+    first.merge(spark.createDataFrame(LOADS[0], SCHEMA), "000")
     again = PairCountStore(spark, root)
-    assert again.log.committed() == ["000"]
+    assert again.table.loads() == ["000"]
     for i, load in enumerate(LOADS):
-        again.merge(f"{i:03d}", spark.createDataFrame(load, SCHEMA))
+        again.merge(spark.createDataFrame(load, SCHEMA), f"{i:03d}")
     every = [r for load in LOADS for r in load]
     assert _sorted(again.counts()) == _sorted(copurchase_counts(spark.createDataFrame(every, SCHEMA)))
 
@@ -51,8 +54,8 @@ def test_restart_resumes_at_first_unmerged_load(spark, tmp_path):
 def test_null_in_a_load_fails_before_commit(spark, tmp_path):
     store = PairCountStore(spark, str(tmp_path / "store"))
     with pytest.raises((Py4JJavaError, PySparkException)):
-        store.merge("000", spark.createDataFrame([(1, None)], SCHEMA))
-    assert store.log.committed() == []
+        store.merge(spark.createDataFrame([(1, None)], SCHEMA), "000")
+    assert store.table.loads() == []
 
 
 def _write_load(spark, src, i, rows):
@@ -133,24 +136,27 @@ def test_daily_merge_can_run_again_and_refuses_an_older_load(spark, tmp_path):
         assert len(results[0]) == 3 and results[0] == results[1]
     store = PairCountStore(spark, str(tmp_path / "merge_daily_pair_counts"))
     with pytest.raises(ValueError):
-        store.merge("2026-01-01", items)
+        store.merge(items, "2026-01-01")
 
 
-def test_a_merge_writes_only_its_changes_and_folds_keep_the_result(spark, tmp_path, monkeypatch):
-    from cobasket.operators import incremental
-
-    monkeypatch.setattr(incremental, "FOLD_AFTER", 3)
-    store = PairCountStore(spark, str(tmp_path / "store"), track_sizes=True)
-    # The second load completes a bulk order of the first one.
+def test_loads_merged_together_or_one_by_one_give_the_same_table(spark, tmp_path):
+    # The second load completes a bulk order of the first one; the third changes nothing.
     loads = [[(o, p) for o in range(300) for p in range(o % 40)] + [(999, p) for p in range(400)]]
-    loads += [[(999, 400)], [(7, 500), (7, 1)], [(8, 500)], [(999, 401)], [(1000, 1)]]
+    loads += [[(999, 400), (1, 0)], [(7, 1)], [(8, 500), (999, 401)], [(1000, 1)]]
+    stores = [PairCountStore(spark, str(tmp_path / name), track_sizes=True) for name in ("one-by-one", "together")]
     written = []
     for i, load in enumerate(loads):
-        store.merge(f"{i:03d}", spark.createDataFrame(load, SCHEMA))
-        written.append(sum(f.stat().st_size for f in (tmp_path / "store").rglob("*.parquet")))
-    assert written[2] - written[1] < written[0] / 10
-    assert len(store.log.changes()) <= 4
-    every = spark.createDataFrame([r for load in loads for r in load], SCHEMA)
-    assert _sorted(store.counts()) == _sorted(copurchase_counts(every))
-    sizes = every.distinct().groupBy("order_id").count().groupBy("count").agg({"*": "count"})
-    assert _sorted(store.sizes()) == _sorted(sizes)
+        stores[0].merge(spark.createDataFrame(load, SCHEMA), f"{i:03d}")
+        written.append(sum(f.stat().st_size for f in (tmp_path / "one-by-one").rglob("*.parquet")))
+    assert written[1] - written[0] < written[0] / 10
+    every = [(*row, f"{i:03d}") for i, load in enumerate(loads) for row in load]
+    every = spark.createDataFrame(every, SCHEMA + ", name string")
+    stores[1].merge(every, every["name"])
+    sizes = every.select("order_id", "product_id").distinct().groupBy("order_id").count().groupBy("count").agg({"*": "count"})
+    for store in stores:
+        assert store.table.loads() == [f"{i:03d}" for i in range(len(loads))]
+        assert _sorted(store.counts()) == _sorted(copurchase_counts(every))
+        assert _sorted(store.sizes()) == _sorted(sizes)
+    for load in ("000", "001", "003"):
+        assert _sorted(stores[0].counts(load)) == _sorted(stores[1].counts(load))
+        assert _sorted(stores[0].sizes(load)) == _sorted(stores[1].sizes(load))
