@@ -34,16 +34,6 @@ def classify_lines(feed: DataFrame, dialect: str, line_col: str = "line") -> Dat
     )
 
 
-def valid_purchases(classified: DataFrame) -> DataFrame:
-    """The typed rows of valid lines: ``file_name, line_no, order_id, product_id``."""
-    return classified.where(F.col("outcome") == VALID).select("file_name", "line_no", "order_id", "product_id")
-
-
-def quarantined_lines(classified: DataFrame) -> DataFrame:
-    """The invalid lines, unchanged: ``file_name, line_no, line``."""
-    return classified.where(F.col("outcome") == QUARANTINE).select("file_name", "line_no", "line")
-
-
 def file_quality(feed: DataFrame) -> DataFrame:
     """Per file: its line count, lines valid in each dialect and its arrival time.
 

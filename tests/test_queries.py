@@ -77,3 +77,12 @@ def test_weeks_do_not_depend_on_the_session_time_zone(spark, small_dir):
         assert rows_of(analytics.weekly_pair_counts(spark, small_dir)) == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_lines_that_a_dialect_refuses_go_to_quarantine(spark, small_dir, scratch):
+    lines = feed.order_feed(spark, small_dir)
+    feed.write_ingested(lines, "text", f"{scratch}/lines")
+    kept = feed.read_quarantine(spark, f"{scratch}/lines")
+    assert kept.count() + feed.read_ingested(spark, f"{scratch}/lines").count() == lines.count()
+    assert kept.exceptAll(lines.select("file_name", "line_no", "line")).isEmpty()
+    assert not kept.isEmpty()
