@@ -35,7 +35,7 @@ EDGE = 255
 MAX_CONTEXT_BYTES = 2_000_000
 MAX_WORDS = 1_000_000
 #: Different strings that a task counts before it passes them on.
-COUNTED_AT_ONCE = 4_000_000
+COUNTED_AT_ONCE = 1_500_000
 WORD, BYTES = 0, 1
 END_OF_TEXT = 0x5EED_0F_7E47
 
@@ -170,6 +170,11 @@ class ByteModel:
 
         It is NaN where the full context may be one that the model lacks.
         """
+        different, which = np.unique(codes, return_inverse=True)
+        return self.of_different(different)[which]
+
+    def of_different(self, codes: np.ndarray) -> np.ndarray:
+        """:meth:`log_probabilities` of sorted codes, which are found faster."""
         result = np.zeros(len(codes))
         left = np.arange(len(codes))
         escaped = np.full(len(codes), -1)
@@ -193,7 +198,6 @@ class ByteModel:
         result[left] += self.new_byte
         return result
 
-
     def strings_after(self, contexts: np.ndarray, m: int) -> tuple[np.ndarray, np.ndarray]:
         """The strings of those of the contexts, given in full length, whose last ``m`` bytes the model has."""
         wanted = np.unique(lowest(contexts, m)) << np.uint64(8)
@@ -364,7 +368,7 @@ def scored(docs: DataFrame, training: Column, id: str = "doc_id", text: str = "t
         )
     )
     divisor = float(np.log10(n_train + 0.1 * (n_different + 1)))
-    return known.join(others, "key").select(
+    result = known.join(others, "key").select(
         F.col("id").alias(id),
         "n_tokens",
         (F.col("n_known") + F.col("more_known")).alias("n_known"),
@@ -372,6 +376,9 @@ def scored(docs: DataFrame, training: Column, id: str = "doc_id", text: str = "t
         (F.col("logs") + F.col("more_logs") - F.col("n_tokens") * divisor).alias("base_score"),
         "score",
     )
+    result = write_and_reread(result, "text-scores")
+    shared.destroy()
+    return result
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cobasket.llm.columns import document_key, free_names
-from cobasket.llm.token_counts import token_count
+from cobasket.llm.word_tokens import token_counter
 from cobasket.session import write_and_reread
 from cobasket.sources.tables import read_table
 
@@ -87,7 +87,8 @@ def mixed(
 ) -> DataFrame:
     """Rows of ``docs`` once for each pass that includes them, with ``pass`` from 0 and ``place``.
 
-    Sorting by pass and place gives the training order.  ``tokens`` is a
+    :func:`in_order` sorts by pass and place, which gives the training order:
+    pass by pass, and in each pass block by block.  ``tokens`` is a
     text's number of tokens; an empty or null text counts as one token.  The
     source with the highest share has one pass and every row of ``docs`` is
     in pass 0, repeated rows each on their own.  A null source is a source.
@@ -111,14 +112,28 @@ def mixed(
         plan, F.col(source).eqNullSafe(F.col(of)) & (F.col(block) == F.col(of_block))
     )
     return dealt.withColumn("pass", F.explode(F.sequence(F.lit(0), F.col(passes) - 1))).select(
-        *docs.columns, "pass", F.xxhash64("pass", source, block, document_key(id, text)).alias("place")
+        *docs.columns, "pass", place_in_pass(source, block, document_key(id, text)).alias("place")
     )
 
 
+def place_in_pass(source: str, block: str, document: Column) -> Column:
+    """Orders a pass by block, and each block by document; both orders differ from pass to pass."""
+    of_block = F.shiftleft(F.xxhash64("pass", source, block), 32)
+    return of_block.bitwiseOR(F.xxhash64("pass", document).bitwiseAND(F.lit((1 << 32) - 1)))
+
+
+def in_order(mixed_docs: DataFrame) -> DataFrame:
+    """The rows of :func:`mixed` in training order, block by block."""
+    return mixed_docs.orderBy("pass", "place")
+
+
 def mixed_documents(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, max_repeats: float = MAX_REPEATS
 ) -> DataFrame:
     """The training order of all documents, small sources repeated up to ``max_repeats`` times."""
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    return mixed(docs, token_count(spark, tokenizer_file)("text"), max_repeats).drop("text")
+    count, shared = token_counter(spark, tokenizer_file)
+    order = mixed(docs, count("text"), max_repeats).drop("text")
+    shared.destroy()
+    return order

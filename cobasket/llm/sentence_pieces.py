@@ -13,7 +13,6 @@ multithreaded batches, and joins the ids of the words.
 from __future__ import annotations
 
 import os
-import re
 import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -22,23 +21,24 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer, models, normalizers
+from tokenizers import Regex, Tokenizer, models, normalizers
 
-from cobasket.llm.words import slices
+from cobasket.llm.word_tokens import WordMemory
+from cobasket.llm.words import Words, byte_hashes, slices, text_bytes
 from cobasket.sources.tables import read_table
 
 MARKER = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
-WORD = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+")
-#: Words whose ids a Python worker remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 100_000
 #: Threads that encode the words of a batch, unless RAYON_NUM_THREADS says otherwise; each has memory of its own.
 THREADS = 2
+#: Words that are encoded as one text.
+JOINED_WORDS = 100
 
 
 def fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -107,8 +107,8 @@ class PieceModel:
     def normalizer(self) -> normalizers.Normalizer:
         steps = [normalizers.Precompiled(self.charsmap)] if self.charsmap else []
         if self.single_spaces:
-            steps += [normalizers.Strip(), normalizers.Replace(" {2,}", " ")]
-        return normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
+            steps += [normalizers.Replace(Regex("^ +| +$"), ""), normalizers.Replace(Regex(" {2,}"), " ")]
+        return normalizers.Sequence(steps)
 
     def words_stand_alone(self) -> bool:
         """Whether no piece reaches from one word into the next."""
@@ -124,14 +124,10 @@ class PieceCodec:
         plain = not self.model.charsmap and not self.model.single_spaces
         self.normalizer = None if plain else self.model.normalizer()
         self.by_word = self.model.words_stand_alone()
-        self.simple = plain and self.by_word and self.model.dummy_prefix
-        self.forget()
         self.surfaces = [self.surface(i) for i in range(len(self.model.pieces))]
-
-    def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids = np.zeros(0, np.int32)
-        self.starts = np.zeros(1, np.int64)
+        self.surface_sizes = np.array([len(s) for s in self.surfaces])
+        self.begins_word = np.array([piece.startswith(MARKER) for piece in self.model.pieces])
+        self.memory = WordMemory(self.encode_words)
 
     def surface(self, i: int) -> bytes:
         """The text that a piece stands for."""
@@ -140,43 +136,45 @@ class PieceCodec:
             return bytes([int(piece[3:5], 16)])
         return {CONTROL: "", UNKNOWN: " \u2047 "}.get(kind, piece.replace(MARKER, " ")).encode()
 
-    def words(self, text: str | None) -> list[str]:
-        """The parts of a text that are encoded on their own, each with its marker."""
-        if not text:
-            return []
-        text = self.normalizer.normalize_str(text) if self.normalizer else text.replace(" ", MARKER)
-        if not text:
-            return []
-        text = MARKER + text if self.model.dummy_prefix else text
-        return WORD.findall(text) if self.by_word else [text]
-
-    def learn(self, new: list[str]) -> None:
-        encoded = [e.ids for e in self.encoder.encode_batch_fast(new, add_special_tokens=False)]
-        first = len(self.known)
-        self.known.update(zip(new, range(first, first + len(new)), strict=True))
-        ends = self.starts[-1] + np.cumsum([len(ids) for ids in encoded])
-        self.starts = np.concatenate([self.starts, ends.astype(np.int64)])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.int32)])
-
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words end to end, and how many each has.
+
+        Words with one space in front are encoded together: a piece that
+        begins with a space begins the next word.
+        """
+        if self.by_word and BYTE in self.model.kinds and all(w[0] == " " != w[1:2] and len(w) > 1 for w in words):
+            texts = ["".join(words[i : i + JOINED_WORDS]).replace(" ", MARKER) for i in range(0, len(words), JOINED_WORDS)]
+        else:
+            texts = [word.replace(" ", MARKER) for word in words]
+        encoded = [e.ids for e in self.encoder.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+        if len(texts) == len(words):
+            return ids, np.array([len(own) for own in encoded])
+        return ids, np.diff(np.flatnonzero(self.begins_word[ids]), append=len(ids))
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids begin (one more entry than texts)."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.forget()
-        split = [
-            (MARKER + text.replace(" ", f" {MARKER}")).split(" ")
-            if self.simple and text and "  " not in text and text[0] != " " != text[-1] and MARKER not in text
-            else self.words(text)
-            for text in texts
-        ]
-        new = set().union(*split) - self.known.keys()
-        if new:
-            self.learn(list(new))
-        rows = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64)
-        sizes = self.starts[rows + 1] - self.starts[rows]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        within = np.arange(ends[-1]) - np.repeat(ends[:-1], sizes)
-        first_word = np.concatenate([[0], np.cumsum([len(words) for words in split])]).astype(np.int64)
-        return self.ids[np.repeat(self.starts[rows], sizes) + within], ends[first_word]
+        if self.normalizer:
+            texts = [t and self.normalizer.normalize_str(t) for t in column.to_pylist()]
+            column = pa.array(texts, pa.string())
+        column = pc.replace_substring(column, MARKER, " ")
+        if self.model.dummy_prefix:
+            column = pc.if_else(pc.equal(column, ""), "", pc.binary_join_element_wise(" ", column, ""))
+        words = spaced_words(column, self.by_word)
+        return self.memory.ids_of(self.memory.rows(words), words.first)
+
+    def restores(self, column: pa.Array, ids: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """Whether decoding each text's ids gives back the text; null counts as empty.
+
+        Compares lengths and Rabin-Karp hashes of all texts at once.
+        """
+        sizes = self.surface_sizes[ids]
+        decoded = np.frombuffer(b"".join(map(self.surfaces.__getitem__, ids.tolist())), np.uint8)
+        ends = np.concatenate([[0], np.cumsum(sizes)])[begins]
+        data, bounds = text_bytes(column)
+        skipped = np.where((np.diff(ends) > 0) & self.model.dummy_prefix, 1, 0)
+        same = np.diff(ends) - skipped == np.diff(bounds)
+        return same & (byte_hashes(decoded, ends[:-1] + skipped, ends[1:]) == byte_hashes(data, bounds[:-1], bounds[1:]))
 
     def decode(self, ids: Iterable[int]) -> str:
         text = b"".join(map(self.surfaces.__getitem__, ids)).decode("utf-8", "replace")
@@ -190,31 +188,51 @@ def worker_codec(model: Broadcast) -> PieceCodec:
     return PieceCodec(model.value)
 
 
+def spaced_words(column: pa.Array, by_word: bool) -> Words:
+    """Each text cut before every first space of a run, or whole if ``by_word`` is off."""
+    data, bounds = text_bytes(column)
+    begins = np.zeros(len(data) + 1, bool)
+    if by_word and len(data):
+        spaces = data == ord(" ")
+        begins[:-1] = spaces
+        begins[1:-1] &= ~spaces[:-1]
+    begins[bounds[:-1][np.diff(bounds) > 0]] = True
+    starts = np.flatnonzero(begins)
+    return Words(data, starts, np.append(starts[1:], len(data))[: len(starts)], np.searchsorted(starts, bounds))
+
+
 def read_model(model_file: str) -> bytes:
     with open(model_file, "rb") as f:
         return f.read()
 
 
-def with_pieces(docs: DataFrame, model_file: str, text: str = "text", name: str = "piece_ids") -> DataFrame:
+def with_pieces(
+    docs: DataFrame, model_file: str, text: str = "text", name: str = "piece_ids", restored: str | None = None
+) -> DataFrame:
     """``docs`` with the ids of each text's pieces in column ``name``, which replaces one of that name.
 
     Ids are those of the SentencePiece library without begin and end marks.
-    A null or empty text has none.  Every row is kept, repeated rows too; an
-    empty table gives an empty one.  The model file is read here and sent to
-    the tasks.
+    ``restored`` names one more column: whether decoding the ids gives back
+    the text.  A null or empty text has no ids.  Long texts are encoded whole.
+    Every row is kept, repeated rows too; an empty table gives an empty one.
+    The model file is read here and sent to the tasks.
     """
-    docs = docs.drop(name)
+    added = [T.StructField(name, T.ArrayType(T.IntegerType()))]
+    added += [T.StructField(restored, T.BooleanType())] if restored else []
+    docs = docs.drop(*[field.name for field in added])
     shared = docs.sparkSession.sparkContext.broadcast(read_model(model_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = worker_codec(shared)
         for batch in batches:
             for part in slices(batch, text):
-                ids, begins = codec.encode(part[text].to_pylist())
-                column = pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([*part.columns, column], [*part.schema.names, name])
+                ids, begins = codec.encode(part[text])
+                columns = [pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(ids.astype(np.int32)))]
+                if restored:
+                    columns.append(pa.array(codec.restores(part[text], ids, begins)))
+                yield pa.RecordBatch.from_arrays([*part.columns, *columns], [*part.schema.names, *[f.name for f in added]])
 
-    return docs.mapInArrow(encode, T.StructType([*docs.schema.fields, T.StructField(name, T.ArrayType(T.IntegerType()))]))
+    return docs.mapInArrow(encode, T.StructType([*docs.schema.fields, *added]))
 
 
 def decoder(spark: SparkSession, model_file: str):
@@ -238,10 +256,6 @@ def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None =
     """The piece ids of every document, and whether decoding them gives back its text."""
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    decode = decoder(spark, model_file)
-    return with_pieces(docs, model_file).select(
-        "doc_id",
-        F.size("piece_ids").cast("long").alias("n_pieces"),
-        "piece_ids",
-        (decode("piece_ids") == F.coalesce("text", F.lit(""))).alias("restored"),
+    return with_pieces(docs, model_file, restored="restored").select(
+        "doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "restored"
     )

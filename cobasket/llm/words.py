@@ -63,6 +63,11 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((sums[ends] - sums[starts]) * downs[starts])
 
 
+def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each range of bytes."""
+    return range_hashes(_byte_values[data], starts, ends)
+
+
 def rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """The hash of every window of ``width`` consecutive values."""
     starts = np.arange(max(0, len(values) - width + 1))
@@ -100,7 +105,7 @@ class Words:
     first: np.ndarray
 
     def hashes(self) -> np.ndarray:
-        return range_hashes(_byte_values[self.data], self.starts, self.ends)
+        return byte_hashes(self.data, self.starts, self.ends)
 
     def counts(self) -> np.ndarray:
         return np.diff(self.first)

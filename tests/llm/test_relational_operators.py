@@ -4,13 +4,14 @@ import hashlib
 import math
 import re
 from collections import Counter
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from cobasket.llm.chat_format import conversation_digests, format_conversations, read_turns
 from cobasket.llm.exact_dedup import drop_copies, with_copy_groups
-from cobasket.llm.mixing import mixed, mixing_exponent
+from cobasket.llm.mixing import block_of, in_order, mixed, mixing_exponent
 from cobasket.llm.quality_rules import at_most, judged, keep_good, with_measures
 
 DOCS = "doc_id long, text string, lang string, source string, size long, words string"
@@ -116,6 +117,17 @@ def test_mixing_keeps_every_text_and_lifts_small_sources(spark):
     assert mixed(docs(spark, rows).limit(0), F.lit(1)).count() == 0
 
 
+def test_each_pass_of_the_mix_runs_block_by_block(spark):
+    rows = [(i, f"text {i}", None, "ab"[i % 7 == 0]) for i in range(6000)] + [(5, "text 5", None, "a")] * 3
+    named = docs(spark, rows).withColumn("pass", F.lit("old")).withColumn("place", F.lit("old"))
+    ordered = in_order(mixed(named, F.lit(10), max_repeats=3)).withColumn("block", block_of("doc_id", "text")).collect()
+    blocks = [key for key, _ in groupby((r["pass"], r.source, r.block) for r in ordered)]
+    assert len(blocks) == len(set(blocks)) > 1000
+    assert [b[0] for b in blocks] == sorted(b[0] for b in blocks)
+    starts = {p: [r.doc_id for r in ordered if r["pass"] == p and r.source == "b"] for p in (0, 1)}
+    assert starts[0] != starts[1] and set(starts[0]) == set(starts[1])
+
+
 def test_exponent_meets_an_entropy(spark):
     shares = spark.createDataFrame([(0.7,), (0.2,), (0.1,)], "share double")
     x = mixing_exponent(shares, entropy=1.0)

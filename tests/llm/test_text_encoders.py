@@ -2,9 +2,11 @@
 
 import os
 import random
+import struct
 
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cobasket.llm.language import UNKNOWN, language_predictor
@@ -68,3 +70,42 @@ def test_a_marker_in_a_text_comes_back_as_a_space(spark, text):
     file = os.path.join(FOLDER, "piece_bpe_32k.model")
     row = with_pieces(table(spark, [text]), file).select(decoder(spark, file)("piece_ids").alias("back")).first()
     assert row.back == text.replace("▁", " ")
+
+
+def message(*fields):
+    """A protocol buffer message of (number, value) fields."""
+    result = b""
+    for number, value in fields:
+        if isinstance(value, float):
+            result += bytes([number << 3 | 5]) + struct.pack("<f", value)
+        elif isinstance(value, int):
+            result += bytes([number << 3, value])
+        else:
+            value = value.encode() if isinstance(value, str) else value
+            result += bytes([number << 3 | 2, len(value)]) + value
+    return result
+
+
+@pytest.mark.parametrize("plain", [True, False])
+def test_a_unigram_model_encodes_as_the_library_does(spark, tmp_path, plain):
+    # Made up: few pieces with scores that make the best split differ from the longest pieces.
+    scores = {"▁": -2.0, "a": -3.0, "b": -3.1, "c": -3.3, "ab": -4.0, "bc": -4.5, "▁a": -3.5, "▁ab": -7.0, "abc": -9.0, "▁c": -4.1}
+    pieces = [message((1, "<unk>"), (2, 0.0), (3, 2)), message((1, "<s>"), (2, 0.0), (3, 3)), message((1, "</s>"), (2, 0.0), (3, 3))]
+    pieces += [message((1, piece), (2, score)) for piece, score in scores.items()]
+    rules = [(1, "identity"), (3, 1), (4, 0 if plain else 1), (5, 1)]
+    data = b"".join(message((1, p)) for p in pieces) + message((2, message((3, 1))), (3, message(*rules)))
+    file = tmp_path / "unigram.model"
+    file.write_bytes(data)
+    library = sentencepiece.SentencePieceProcessor(model_proto=data)
+    rng = random.Random(6)
+    texts = [None, "", " ", "abc", "  ab  c ", *["".join(rng.choices("aabbcc  x", k=rng.randrange(1, 30))) for _ in range(200)]]
+    for r in with_pieces(table(spark, texts), str(file), restored="restored").collect():
+        assert r.piece_ids == library.encode(r.text or ""), r.text
+        assert r.restored == (library.decode(r.piece_ids) == (r.text or "")), r.text
+
+
+def test_restored_tells_whether_decoding_gives_back_the_text(spark):
+    file = os.path.join(FOLDER, "piece_bpe_32k.model")
+    docs = table(spark, [*TEXTS, "a▁b", "▁"]).withColumn("piece_ids", F.lit("old"))
+    for r in with_pieces(docs, file, restored="ids").collect():
+        assert r.ids == ("▁" not in (r.text or "")), r.text
