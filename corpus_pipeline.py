@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cobasket.llm import exact_dedup, jaccard_join, mixing, quality_rules, sentence_pieces
-from cobasket.llm.token_counts import token_count
+from cobasket.llm.word_tokens import token_counter
 from cobasket.session import write_and_reread
 from cobasket.sources.tables import read_table
 
@@ -32,9 +32,12 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats texts of small sources; every text stays."""
+    """Repeats texts of small sources and puts all in training order; every text stays."""
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return mixing.mixed(docs, token_count(spark, tokenizer_file)("text")).select(docs.columns)
+    count, shared = token_counter(spark, tokenizer_file)
+    mixed = mixing.mixed(docs, count("text"))
+    shared.destroy()
+    return mixing.in_order(mixed).select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

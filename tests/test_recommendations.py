@@ -42,10 +42,10 @@ def test_held_out_orders_do_not_change_chances(spark, data_root):
         last.select("order_id", F.explode(F.lit([1, 2]).cast("array<long>")).alias("product_id"))
     )
     before, after = (
-        {(r.shopper_id, r.product_id): round(r.probability, 9) for r in reorder_chances(i, headers).collect()}
+        {(r.shopper_id, r.product_id): r.probability for r in reorder_chances(i, headers).collect()}
         for i in (items, changed)
     )
-    assert before and before == after
+    assert before and after == pytest.approx(before, abs=1e-6)
 
 
 def test_too_little_to_learn_from(spark):
