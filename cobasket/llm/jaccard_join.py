@@ -8,12 +8,17 @@ The Jaccard distance is a metric, so pivots can divide the documents:
     the regions of its next rarest shingles up to that number.  Any two
     similar documents then meet in some region.
 2.  In each region one document becomes the pivot and is compared with all
-    others.  Documents close to it are linked; a group of near copies is found
-    this way without comparing all its pairs.
-3.  Regions that still hold documents of different groups are joined once
-    more.  By the triangle inequality only documents whose distances to the
-    region's pivot differ by no more than the limit are compared, and only
-    if the shingles from the region's on can be enough.
+    others; those within the limit are linked to it.  This repeats with a new
+    pivot, from the region's largest group so far, as long as it links many
+    of the rest.  A group of near copies comes together this way without
+    comparing all its pairs, and regions of one group are done.
+3.  A region that stays large is divided again, by a few of its documents:
+    each document goes to its nearest pivot, and also to every other one whose
+    distance is within twice the limit of the nearest.  By the triangle
+    inequality similar documents still meet.  Its parts go through step 2.
+4.  In small regions, and in those that pivots cannot divide, documents of
+    different groups are compared if their sizes, their distances to the pivot
+    and the place of the region's shingle allow them to be similar.
 
 Whole documents as first pivots would not do: most texts share nothing and
 are all equally far from any pivot.
@@ -26,6 +31,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +50,12 @@ MIN_PERCENT = 80
 #: The table that orders shingles by frequency has two to this power entries.
 FREQUENCY_BITS = 22
 CHUNK = 1 << 14
-MORE_CENTRES = 16
+#: Larger regions are divided again, by so many pivots.
+REGION_SETS, REGION_PIVOTS = 512, 4
+#: A new pivot is tried while the last one linked at least this share of what it was compared with.
+WORTHWHILE = 0.1
+#: A region stays as it is if one of its parts would have more than this share of it.
+UNDIVIDED = 0.7
 
 
 @dataclass
@@ -163,7 +174,10 @@ def shared_regions(rows: DataFrame, percent: int) -> DataFrame:
     dealt = rows.select("text").mapInArrow(deal, "pivot long, set long, size long, place long, deal long, several boolean")
     region = Window.partitionBy("deal")
     met = F.col("several") | (F.min("set").over(region) != F.max("set").over(region))
-    return dealt.withColumn("met", met).where("met").select("pivot", "set", "size", "place").distinct()
+    met_once = dealt.withColumn("met", met).where("met").select("pivot", "set", "size", "place").distinct()
+    regions = write_and_reread(met_once, "shingle-regions")
+    shared.destroy()
+    return regions
 
 
 def compared(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -193,58 +207,114 @@ def compared(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def labels_of(links: DataFrame) -> DataFrame:
-    """The group of each linked set."""
-    return connected_components(links.where("linked"), "a", "b").toDF("set", "label")
-
-
 def similar(size: Column, other: Column, percent: int) -> Column:
     """Whether sets of these sizes can be similar at all."""
     return 100 * F.least(size, other) >= percent * F.greatest(size, other)
 
 
-def set_groups(regions: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The group (``label``) of each set that is similar to another one."""
-    pivots = regions.groupBy("pivot").agg(F.min(F.struct("set", "size")).alias("centre"))
-    centred = regions.join(pivots, "pivot").select("pivot", "set", "size", "place", "centre.set", "centre.size")
-    centred = centred.toDF("pivot", "set", "size", "place", "centre", "centre_size")
-    spokes = centred.where((F.col("set") != F.col("centre")) & similar(F.col("size"), F.col("centre_size"), percent))
-    spokes = spokes.select(F.col("centre").alias("a"), F.col("set").alias("b")).distinct()
-    near = write_and_reread(compared(spokes, texts, percent), "similar-to-centre")
-    distances = near.select(F.col("a").alias("centre"), F.col("b").alias("set"), "distance")
-    placed = centred.join(distances, ["centre", "set"], "left").withColumn(
-        "distance", F.when(F.col("set") == F.col("centre"), 0.0).otherwise(F.col("distance"))
-    )
-    left = still_mixed(placed.select("pivot", "set", "size", "place", "distance"), near)
+class Comparisons:
+    """All comparisons made so far, as written to disk."""
 
-    # More centres join most of what is left of a large group, before all its pairs are looked at.
-    centres = left.groupBy("pivot", F.pmod("set", F.lit(MORE_CENTRES))).agg(
-        F.min(F.struct("set", "size", "place", "distance", "label")).alias("centre")
-    )
-    more = write_and_reread(compared(candidates(left, centres.select("pivot", "centre.*"), percent), texts, percent),
-                            "similar-to-more-centres")
-    found = near.unionByName(more)
-    left = still_mixed(left.drop("label"), found)
-    rest = candidates(left, left, percent).join(more.select("a", "b"), ["a", "b"], "left_anti")
-    rest = write_and_reread(compared(rest, texts, percent), "similar-in-region")
-    return labels_of(found.unionByName(rest))
+    def __init__(self, texts: DataFrame, percent: int):
+        self.texts, self.percent = texts, percent
+        self.links: list[DataFrame] = []
+
+    def add(self, pairs: DataFrame) -> DataFrame:
+        """Compare pairs and keep their links."""
+        new = write_and_reread(compared(pairs, self.texts, self.percent), "compared-sets")
+        self.links.append(new.where("linked").select("a", "b"))
+        return new
+
+    def labels(self) -> DataFrame:
+        """The group (``label``) of each linked ``set``."""
+        links = reduce(DataFrame.unionByName, self.links)
+        return connected_components(links, "a", "b").toDF("set", "label")
 
 
-def still_mixed(regions: DataFrame, found: DataFrame) -> DataFrame:
+def set_groups(regions: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The group (``label``) of each set that is similar to another one."""
+    made = Comparisons(texts, percent)
+    unknown = F.lit(None).cast("double").alias("distance")
+    left = regions.select(F.col("pivot").alias("region"), "set", "size", "place", F.col("set").alias("label"), unknown)
+    level = 0
+    while True:
+        left = joined_by_pivots(left, made, level)
+        sizes = left.groupBy("region").agg(F.count("*").alias("n"))
+        large = write_and_reread(sizes.where(F.col("n") > REGION_SETS), "large-regions")
+        if large.isEmpty():
+            made.add(candidates(left, left, percent))
+            return made.labels()
+        parts = divided(left.join(large, "region"), made, level)
+        last = left.join(parts.select(F.col("parent").alias("region")).distinct(), "region", "left_anti")
+        made.add(candidates(last, last, percent))
+        left, level = parts.drop("parent"), level + 1
+
+
+def joined_by_pivots(left: DataFrame, made: Comparisons, level: int) -> DataFrame:
+    """Link sets to pivots of their regions, one after the other; gives the regions that still have several groups."""
+    turn = 0
+    while True:
+        order = F.xxhash64("set", F.lit(level), F.lit(turn))
+        groups = left.groupBy("region", "label").agg(
+            F.count("*").alias("n"), F.max(F.struct(order.alias("order"), "set", "size")).alias("centre")
+        )
+        pivots = groups.groupBy("region").agg(F.max(F.struct("n", "centre", "label")).alias("of")).select(
+            "region", F.col("of.centre.set").alias("centre"), F.col("of.centre.size").alias("centre_size"),
+            F.col("of.label").alias("centre_label"),
+        )
+        asked = left.join(pivots, "region").where(
+            (F.col("label") != F.col("centre_label")) & similar(F.col("size"), F.col("centre_size"), made.percent)
+        )
+        near = made.add(asked.select(F.col("centre").alias("a"), F.col("set").alias("b")).distinct())
+        n, linked = near.agg(F.count("*"), F.count_if("linked")).first()
+        if turn == 0:
+            distances = near.select(F.col("a").alias("centre"), F.col("b").alias("set"), F.col("distance").alias("new"))
+            known = left.join(pivots, "region").join(distances, ["centre", "set"], "left")
+            to_pivot = F.when(F.col("set") == F.col("centre"), 0.0).otherwise(F.coalesce("new", "distance"))
+            # Distances of parts are to the document that they formed around.
+            left = known.withColumn("distance", to_pivot if level == 0 else F.col("distance")).select(left.columns)
+        left = still_mixed(left, made)
+        turn += 1
+        if linked < WORTHWHILE * n or n == 0:
+            return left
+
+
+def still_mixed(regions: DataFrame, made: Comparisons) -> DataFrame:
     """The rows of regions whose sets are not yet all in one group, with the group so far as ``label``."""
-    labelled = regions.join(labels_of(found), "set", "left").withColumn("label", F.coalesce("label", "set"))
-    labelled = write_and_reread(labelled, "labelled-regions")
-    groups = labelled.groupBy("pivot").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    return labelled.join(groups.where("low != high").select("pivot"), "pivot", "left_semi")
+    labelled = regions.drop("label").join(made.labels(), "set", "left").withColumn("label", F.coalesce("label", "set"))
+    labelled = write_and_reread(labelled.select(regions.columns), "labelled-regions")
+    groups = labelled.groupBy("region").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    return labelled.join(groups.where("low != high").select("region"), "region", "left_semi")
+
+
+def divided(large: DataFrame, made: Comparisons, level: int) -> DataFrame:
+    """Large regions divided around some of their sets, with their ``parent``; none of those that stay nearly whole."""
+    seat = F.pmod(F.xxhash64("set", F.lit(level)), F.lit(REGION_PIVOTS))
+    pivots = large.groupBy("region", seat.alias("seat")).agg(F.min("set").alias("centre")).select("region", "centre")
+    each = write_and_reread(large.join(pivots, "region"), "sets-and-pivots")
+    near = made.add(each.where("set != centre").select(F.col("centre").alias("a"), F.col("set").alias("b")).distinct())
+    distances = near.select(F.col("a").alias("centre"), F.col("b").alias("set"), F.col("distance").alias("new"))
+    placed = each.drop("distance").join(distances, ["centre", "set"], "left").withColumn("distance", F.coalesce("new", F.lit(0.0)))
+    nearest = F.min("distance").over(Window.partitionBy("region", "set"))
+    margin = 2 * (1 - made.percent / 100) + 1e-9
+    parts = placed.withColumn("nearest", nearest).where(F.col("distance") <= F.col("nearest") + margin)
+    parts = write_and_reread(parts.withColumn("part", F.xxhash64("region", "centre")), "divided-regions")
+    sizes = parts.groupBy("region", "part").agg(F.count("*").alias("in_part"), F.first("n").alias("n"))
+    smaller = sizes.groupBy("region").agg(F.max(F.col("in_part") / F.col("n")).alias("share")).where(
+        F.col("share") <= UNDIVIDED
+    )
+    return parts.join(smaller, "region", "left_semi").select(
+        F.col("part").alias("region"), "set", "size", "place", "label", "distance", F.col("region").alias("parent")
+    )
 
 
 def candidates(some: DataFrame, others: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a < b`` of different groups that meet in a region and may be similar by all that is known."""
-    other = others.select("pivot", *[F.col(c).alias(f"other_{c}") for c in ("set", "size", "place", "distance", "label")])
+    other = others.select("region", *[F.col(c).alias(f"other_{c}") for c in ("set", "size", "place", "distance", "label")])
     apart = F.abs(F.col("distance") - F.col("other_distance")) > 1 - percent / 100 + 1e-9
     # In the region of the rarest shingle that two sets share, all they share comes from there on.
     most_shared = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
-    pairs = some.join(other, "pivot").where(
+    pairs = some.join(other, "region").where(
         (F.col("label") != F.col("other_label"))
         & similar(F.col("size"), F.col("other_size"), percent)
         & ((100 + percent) * most_shared >= percent * (F.col("size") + F.col("other_size")))
@@ -269,7 +339,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", per
     """
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), document_key(id, text).alias("key"))
     sets = write_and_reread(document_sets(rows), "shingle-sets")
-    regions = write_and_reread(shared_regions(rows, percent), "shingle-regions")
+    regions = shared_regions(rows, percent)
     wanted = sets.join(regions.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.min("key").alias("key"))
     texts = rows.select("key", "text").join(wanted, "key").select("set", "text")
     texts = write_and_reread(texts.dropDuplicates(["set"]), "compared-texts")

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from cobasket.llm import jaccard_join
 from cobasket.llm.jaccard_join import keep_one_of_each, near_duplicates
 
 SCHEMA = "doc_id long, text string, key string, size long, set string"
@@ -58,6 +59,26 @@ def test_matches_brute_force(spark, percent):
         assert sorted(r.doc_id for r in keep_one_of_each(rows).collect()) == sorted({c for _, c in want.values()})
 
 
+@pytest.mark.parametrize("region_sets, undivided", [(512, 0.7), (6, 0.95)])
+def test_a_large_group_of_near_copies_matches_brute_force(spark, monkeypatch, region_sets, undivided):
+    monkeypatch.setattr(jaccard_join, "REGION_SETS", region_sets)
+    monkeypatch.setattr(jaccard_join, "UNDIVIDED", undivided)
+    rng = random.Random(region_sets)
+    base = [f"w{i}" for i in range(60)]
+    docs = []
+    for i in range(240):
+        copy = list(base)
+        # Some copies are just too far from all others, and some only reach the group through another one.
+        for _ in range(rng.choice([0, 1, 1, 2, 2, 3, 5])):
+            copy[rng.randrange(60)] = f"new{i}"
+        docs.append((i, " ".join(copy)))
+    docs.append((240, " ".join(base * 400)))
+    rows = spark.createDataFrame([(i, t, "k", 0, "s") for i, t in docs], SCHEMA)
+    want = brute_force(docs, 80)
+    assert 2 < len({c for _, c in want.values()}) < 200
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(rows).collect()} == want
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     rows = [(3, "x y", "k", 0, ""), (3, "x y", "k", 0, ""), (None, "X y", "k", 0, ""), (None, None, "k", 0, "")]
     table = spark.createDataFrame(rows, SCHEMA)
