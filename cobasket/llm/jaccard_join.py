@@ -254,7 +254,9 @@ def joined_by_pivots(left: DataFrame, made: Comparisons, level: int) -> DataFram
     """Link sets to pivots of their regions, one after the other; gives the regions that still have several groups."""
     turn = 0
     while True:
-        order = F.xxhash64("set", F.lit(level), F.lit(turn))
+        # A set with few shingles that are rarer than the region's has the most in common with the others.
+        chance = F.xxhash64("set", F.lit(level), F.lit(turn))
+        order = F.struct((F.pmod(chance, F.lit(turn + 1)) == 0).alias("drawn"), -F.col("place"), chance)
         groups = left.groupBy("region", "label").agg(
             F.count("*").alias("n"), F.max(F.struct(order.alias("order"), "set", "size")).alias("centre")
         )
