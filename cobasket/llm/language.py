@@ -3,31 +3,36 @@
 A word that was seen in training scores by how frequent it is in each
 language.  An unseen word backs off to its character n-grams: the longest
 length of which any n-gram is known decides, down to single letters.
+
+Words and n-grams are counted over all training texts.  A string is known to
+a language if it makes up at least a millionth of the language's words, or of
+its n-grams of that length.  This holds for every string of a small corpus and
+bounds the model for a large one; a rarer word still counts through its n-grams.
 """
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import regex
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cobasket.session import write_and_reread
 from cobasket.sources.tables import read_table
 
 UNKNOWN = "und"
-#: Size of the model: the most frequent words of each language that it knows.
-WORDS_PER_LANGUAGE = 40_000
+#: The share from which a language knows a string.
+LEAST_SHARE = 1e-6
 LONGEST_NGRAM = 5
 #: Words whose scores a Python worker remembers; the memory is emptied when full.
 REMEMBERED_WORDS = 200_000
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 
 
 def ngrams(word: str, n: int) -> list[str]:
@@ -35,45 +40,54 @@ def ngrams(word: str, n: int) -> list[str]:
     return [marked[i : i + n] for i in range(len(marked) - n + 1)]
 
 
-def word_counts(docs: DataFrame, text: str, language: str) -> DataFrame:
-    """How often each language's texts use its most frequent words, counted over all texts."""
+def string_counts(docs: DataFrame, text: str, language: str) -> DataFrame:
+    """How often each language has each known word (``size`` 0) and each known n-gram of ``size`` characters."""
     word = F.explode(F.split(F.lower(text), r"[^\p{L}]+"))
-    counted = (
+    words = (
         docs.where(F.col(language).isNotNull())
-        .select(F.col(language).alias("language"), word.alias("word"))
-        .where("word != ''")
-        .groupBy("language", "word")
+        .select(F.col(language).alias("language"), word.alias("string"))
+        .where("string != ''")
+        .groupBy("language", "string")
         .agg(F.count("*").alias("n"))
     )
-    by_count = Window.partitionBy("language").orderBy(F.desc("n"), "word")
-    return counted.withColumn("rank", F.row_number().over(by_count)).where(F.col("rank") <= WORDS_PER_LANGUAGE)
+    words = write_and_reread(words, "word-counts")
+    marked = F.concat(F.lit("<"), "string", F.lit(">"))
+    starts = F.sequence(F.lit(1), F.char_length("string") + 2)
+    parts = F.flatten(F.transform(starts, lambda at: F.transform(
+        F.sequence(F.lit(1), F.least(F.lit(LONGEST_NGRAM), F.char_length("string") + 3 - at)),
+        lambda size: F.substring(marked, at, size),
+    )))
+    grams = words.select("language", "n", F.explode(parts).alias("string")).groupBy("language", "string").agg(F.sum("n").alias("n"))
+    counted = words.select("language", "string", "n", F.lit(0).alias("size")).unionByName(
+        grams.select("language", "string", "n", F.char_length("string").alias("size"))
+    )
+    counted = write_and_reread(counted, "string-counts")
+    totals = counted.groupBy("language", "size").agg((F.sum("n") * LEAST_SHARE).alias("least"))
+    return counted.join(F.broadcast(totals), ["language", "size"]).where("n >= least").drop("least")
 
 
 class LogFrequencies:
     """How frequent each string is in each language, as a logarithm."""
 
-    def __init__(self, strings: list[str], languages: np.ndarray, counts: np.ndarray, n_languages: int):
-        self.row = {text: i for i, text in enumerate(dict.fromkeys(strings))}
+    def __init__(self, strings: np.ndarray, languages: np.ndarray, counts: np.ndarray, n_languages: int):
+        self.row: dict[str, int] = {}
+        rows = np.array([self.row.setdefault(text, len(self.row)) for text in strings], np.int64)
         table = np.full((len(self.row), n_languages), 0.1)
-        np.add.at(table, (np.fromiter(map(self.row.__getitem__, strings), np.int64, len(strings)), languages), counts)
+        np.add.at(table, (rows, languages), counts)
         self.table = np.log(table / table.sum(axis=0)).astype(np.float32)
 
 
 class LanguageModel:
     """Log frequencies of words and n-grams in each language."""
 
-    def __init__(self, counts: list[tuple[str, str, int]]):
-        self.languages = sorted({language for language, _, _ in counts})
+    def __init__(self, counts: pa.Table):
+        names, strings, n, sizes = (counts[c].to_numpy() for c in ("language", "string", "n", "size"))
+        self.languages = sorted(set(names))
         column = {language: i for i, language in enumerate(self.languages)}
-        of = np.array([column[language] for language, _, _ in counts], np.int64)
-        n = np.array([n for _, _, n in counts], np.float64)
-        self.words = LogFrequencies([word for _, word, _ in counts], of, n, len(column))
-        self.grams = []
-        for size in range(1, LONGEST_NGRAM + 1):
-            parts = [ngrams(word, size) for _, word, _ in counts]
-            repeats = [len(p) for p in parts]
-            strings = list(chain.from_iterable(parts))
-            self.grams.append(LogFrequencies(strings, np.repeat(of, repeats), np.repeat(n, repeats), len(column)))
+        of = np.array([column[name] for name in names], np.int64)
+        tables = [LogFrequencies(strings[sizes == size], of[sizes == size], n[sizes == size], len(column))
+                  for size in range(LONGEST_NGRAM + 1)]
+        self.words, self.grams = tables[0], tables[1:]
 
     def scores(self, word: str) -> np.ndarray:
         row = self.words.row.get(word)
@@ -128,11 +142,11 @@ def language_predictor(training: DataFrame, text: str = "text", language: str =
     The function returns ``lang_pred``, a learned language, and ``score``, its
     probability among the learned ones.  Texts that are null or have no
     letter, and all texts if nothing was learned, are ``und`` with score 0.
-    Equal scores go to the first language by name.  The model is as large as
-    ``WORDS_PER_LANGUAGE`` allows, whatever the number of texts.
+    Equal scores go to the first language by name.  Long texts are read whole,
+    and repeated rows are learned from and predicted each.
     """
-    counts = [(r.language, r.word, r.n) for r in word_counts(training, text, language).collect()]
-    shared = training.sparkSession.sparkContext.broadcast(LanguageModel(counts))
+    model = LanguageModel(string_counts(training, text, language).toArrow())
+    shared = training.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -1,10 +1,13 @@
 """Token counts and piece ids against the libraries that define them, and language accuracy."""
 
+import math
 import os
 import random
 import struct
+from collections import Counter
 
 import pytest
+import regex
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -65,6 +68,54 @@ def test_languages_of_held_out_texts(spark):
     assert {r.p.lang_pred for r in docs.select(nothing("text").alias("p")).collect()} == {UNKNOWN}
 
 
+def brute_force_language(docs, text):
+    """Predicts as the module says, from plain dictionaries."""
+    words = {lang: Counter(w for t, other in docs if other == lang for w in regex.findall(r"\p{L}+", (t or "").lower()))
+             for lang in sorted({lang for _, lang in docs if lang})}
+
+    def parts(word, n):
+        return [f"<{word}>"[i : i + n] for i in range(len(word) + 3 - n)]
+
+    def log_frequencies(strings, counts):
+        known = set().union(*counts.values())
+        found = [s for s in strings if s in known]
+        return found and {
+            lang: sum(math.log((own[s] + 0.1) / (own.total() + 0.1 * len(known))) for s in found) / len(found)
+            for lang, own in counts.items()
+        }
+
+    grams = {n: {lang: Counter() for lang in words} for n in range(1, 6)}
+    for n, of_size in grams.items():
+        for lang, own in words.items():
+            for word, times in own.items():
+                for part in parts(word, n):
+                    of_size[lang][part] += times
+    total = dict.fromkeys(words, 0.0)
+    tokens = regex.findall(r"\p{L}+", (text or "").lower())
+    for word in tokens:
+        scores = log_frequencies([word], words)
+        for n in range(5, 0, -1):
+            scores = scores or log_frequencies(parts(word, n), grams[n])
+        for lang, score in (scores or {}).items():
+            total[lang] += score
+    best = max(total, key=total.get)
+    return (best, 1 / sum(math.exp(x - total[best]) for x in total.values())) if tokens else (UNKNOWN, 0.0)
+
+
+def test_languages_are_those_of_a_plain_scorer(spark):
+    rng = random.Random(12)
+    alphabets = {"aa": "abcde", "bb": "defgh", "cc": "éàxyz"}
+    docs = [(" ".join("".join(rng.choices(letters, k=rng.randrange(1, 7))) for _ in range(12)), lang)
+            for lang, letters in alphabets.items() for _ in range(15)]
+    docs += [docs[0], docs[0], ("Abc " * 5000, "aa"), (None, "bb"), ("", "cc"), ("½ ² ① Ⅷ", "cc"), ("de ed", None)]
+    asked = [*docs, ("½ ² ① Ⅷ", None), ("dxe hab", None), ("日本", None), ("ed", None), ("D", None)]
+    table = spark.createDataFrame([(t, lang, 1) for t, lang in docs], "text string, lang string, score int")
+    predict = language_predictor(table)
+    for r in spark.createDataFrame([(t,) for t, _ in asked], "text string").select("text", predict("text").alias("p")).collect():
+        want = brute_force_language(docs, r.text)
+        assert r.p.lang_pred == want[0] and r.p.score == pytest.approx(want[1], abs=1e-4), (r.text or "")[:50]
+
+
 @pytest.mark.parametrize("text", ["▁a", "a ▁ b"])
 def test_a_marker_in_a_text_comes_back_as_a_space(spark, text):
     file = os.path.join(FOLDER, "piece_bpe_32k.model")
