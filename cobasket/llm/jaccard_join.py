@@ -115,19 +115,20 @@ def shingle_frequencies(rows: DataFrame) -> np.ndarray:
     """How many shingles of all texts fall on each entry of the frequency table."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(1 << FREQUENCY_BITS, np.int64)
+        table = np.zeros(1 << FREQUENCY_BITS, np.uint32)
         for batch in batches:
             for part in slices(batch):
                 np.add.at(table, frequency_entry(ShingleSets.of(part["text"]).hashes), 1)
         for chunk in range(len(table) // CHUNK):
-            counts = table[chunk * CHUNK : (chunk + 1) * CHUNK].tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([counts])], ["chunk", "counts"])
+            counts = table[chunk * CHUNK : (chunk + 1) * CHUNK]
+            if counts.any():
+                yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([counts.tobytes()])], ["chunk", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for chunk, counts in zip(batch["chunk"].to_pylist(), batch["counts"], strict=True):
-                sums[chunk] = sums.get(chunk, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+                sums[chunk] = sums.get(chunk, np.int64(0)) + np.frombuffer(counts.as_buffer(), np.uint32)
         counts = pa.array([c.tobytes() for c in sums.values()], pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int64()), counts], ["chunk", "counts"])
 
@@ -213,10 +214,11 @@ def similar(size: Column, other: Column, percent: int) -> Column:
 
 
 class Comparisons:
-    """All comparisons made so far, as written to disk."""
+    """Compares sets and keeps the groups that their links form."""
 
     def __init__(self, texts: DataFrame, percent: int):
         self.texts, self.percent = texts, percent
+        self.groups = texts.select("set", F.col("set").alias("label")).limit(0)
         self.links: list[DataFrame] = []
 
     def add(self, pairs: DataFrame) -> DataFrame:
@@ -226,9 +228,22 @@ class Comparisons:
         return new
 
     def labels(self) -> DataFrame:
-        """The group (``label``) of each linked ``set``."""
-        links = reduce(DataFrame.unionByName, self.links)
-        return connected_components(links, "a", "b").toDF("set", "label")
+        """The group (``label``) of each linked ``set``; links new since the last call join whole groups."""
+        if self.links:
+            a, b = (self.groups.toDF(name, f"label_{name}") for name in ("a", "b"))
+            between = reduce(DataFrame.unionByName, self.links).join(a, "a", "left").join(b, "b", "left").select(
+                F.coalesce("label_a", "a").alias("a"), F.coalesce("label_b", "b").alias("b")
+            )
+            between = write_and_reread(between.where("a != b").distinct(), "group-links")
+            self.links = []
+            if not between.isEmpty():
+                joined = connected_components(between, "a", "b")
+                relabelled = self.groups.join(joined.toDF("label", "new"), "label", "left").select(
+                    "set", F.coalesce("new", "label").alias("label")
+                )
+                first_linked = joined.toDF("set", "label").join(self.groups, "set", "left_anti")
+                self.groups = write_and_reread(relabelled.unionByName(first_linked), "set-groups")
+        return self.groups
 
 
 def set_groups(regions: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
