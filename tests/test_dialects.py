@@ -82,6 +82,12 @@ def test_strict_readers_fail_on_count(spark, tmp_path):
             reader(spark, path).select("order_id").collect()
 
 
+@pytest.mark.parametrize("reader", [read_csv_purchases, read_text_purchases])
+def test_strict_readers_judge_a_line_once_for_each_id(spark, tmp_path, reader):
+    plan = reader(spark, _file(tmp_path, 98, "1,10\n"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.upper().count("RLIKE") + plan.count("regexp_") <= 2
+
+
 def test_split_order_across_plain_and_gzip_files(spark, tmp_path):
     import gzip
 
