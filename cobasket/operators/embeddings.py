@@ -7,6 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.operators.metrics import directed_pairs
+from cobasket.session import write_and_reread
+
+#: A task of the factorisation holds about so many ratings at once.
+RATINGS_PER_BLOCK = 4_000_000
+
+
+def rating_blocks(n_ratings: int) -> int:
+    """Blocks to cut the ratings into: Spark's usual ten, or more for large inputs."""
+    return max(10, -(-n_ratings // RATINGS_PER_BLOCK))
 
 
 def product_embeddings(counts: DataFrame, rank: int = 16, iterations: int = 10, reg: float = 0.05,
@@ -17,7 +26,8 @@ def product_embeddings(counts: DataFrame, rank: int = 16, iterations: int = 10,
     ``1 + alpha * log1p(count)``; ALS learns a ``rank``-dimensional vector per
     product such that products bought together score high against each
     other.  Spark's ALS distributes the factor blocks and checkpoints them
-    under the shared checkpoint folder.  Product ids must fit 32-bit
+    under the shared checkpoint folder.  Its number of blocks grows with the
+    pairs and blocks wait on disk, so memory holds only those in work.  Product ids must fit 32-bit
     integers (an ALS requirement).
 
     Returns ``product_id BIGINT, embedding ARRAY<FLOAT>``; compare vectors
@@ -28,8 +38,11 @@ def product_embeddings(counts: DataFrame, rank: int = 16, iterations: int = 10,
         F.col("partner_id").cast("int").alias("i"),
         F.log1p(F.col("count").cast("double")).alias("r"),
     )
+    d = write_and_reread(d, "pair-ratings")
+    blocks = rating_blocks(d.count())
     als = ALS(rank=rank, maxIter=iterations, regParam=reg, implicitPrefs=True, alpha=alpha, userCol="u",
-              itemCol="i", ratingCol="r", seed=seed, coldStartStrategy="drop", checkpointInterval=5)
+              itemCol="i", ratingCol="r", seed=seed, coldStartStrategy="drop", checkpointInterval=5,
+              numUserBlocks=blocks, numItemBlocks=blocks, intermediateStorageLevel="DISK_ONLY")
     model = als.fit(d)
     return model.itemFactors.select(F.col("id").cast("bigint").alias("product_id"), F.col("features").alias("embedding"))
 

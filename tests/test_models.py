@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cobasket.operators.baskets import baskets, basket_sizes
 from cobasket.operators.counting import copurchase_counts
-from cobasket.operators.embeddings import embedding_cosine, product_embeddings
+from cobasket.operators.embeddings import embedding_cosine, product_embeddings, rating_blocks
 from cobasket.operators.graph import connected_components
 from cobasket.operators.itemsets import frequent_itemsets
 from cobasket.operators.sketches import (
@@ -142,3 +142,8 @@ def test_registered_sketch_queries_run(spark, small_dir):
     assert analytics.approx_basket_size_quantiles(spark, small_dir).count() == 4
     assert analytics.product_clusters(spark, small_dir).where("cluster_id > product_id").count() == 0
     assert not math.isnan(analytics.approx_distinct_pairs(spark, small_dir).first()[0])
+
+
+def test_embedding_blocks_grow_with_the_ratings():
+    assert rating_blocks(0) == rating_blocks(1_000_000) == 10
+    assert rating_blocks(800_000_000) == 200
