@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.functions.ids import pairs_in
-from cobasket.operators.counting import pair_counts
+from cobasket.operators.counting import basket_pair_counts
 from cobasket.operators.metrics import both_directions
 from cobasket.operators.pairs import basket_pairs
 
@@ -66,7 +66,7 @@ def heavy_pairs(baskets_df: DataFrame, threshold: int, order_col: str = "order_i
     frequent = items.groupBy("item").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= threshold)
     kept = items.join(frequent.select("item"), "item", "left_semi")
     small = kept.groupBy(order_col).agg(F.sort_array(F.collect_list("item")).alias("items"))
-    counts = pair_counts(basket_pairs(small, order_col, "items"))
+    counts = basket_pair_counts(small, order_col)
     return counts.where(F.col("count") >= threshold).select(
         "item1", "item2", F.col("count").cast("double").alias("est_count")
     )

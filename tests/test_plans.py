@@ -1,5 +1,7 @@
 """Plan shape of the main query: pruned scan, few exchanges, no Python, no join."""
 
+import re
+
 from cobasket.plans import copurchase
 
 
@@ -20,6 +22,12 @@ def test_pair_count_plan(spark, small_dir):
     assert plan.count("ShuffleQueryStage") <= 4
 
 
+def test_pairs_are_expanded_after_the_last_shuffle(spark, small_dir):
+    plan = _plan(copurchase.copurchase_counts(spark, small_dir))
+    assert re.search(r"hashpartitioning\(item1#\d+L?, \d+\)", plan)
+    assert not re.search(r"hashpartitioning\(item1#\d+L?, item2", plan)
+
+
 def test_ranked_plan_adds_one_range_exchange(spark, small_dir):
     plan = _plan(copurchase.ranked_pair_counts(spark, small_dir))
     assert plan.count("rangepartitioning") == 1
