@@ -6,11 +6,10 @@ Repeated rows of an order count once in all of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cobasket.operators.baskets import baskets
-from cobasket.operators.counting import copurchase_counts, pair_counts
+from cobasket.operators.counting import basket_pair_counts, copurchase_counts
 from cobasket.operators.feed import VALID, classify_lines
 from cobasket.operators.pairs import basket_pairs
 from cobasket.operators.purchases import distinct_purchases
@@ -23,12 +22,16 @@ def repeat_basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs that a shopper bought together in two or more orders: a sign of habit.
 
     ``repeat_shoppers`` did so, in ``repeat_orders`` orders of theirs.  Guest
-    orders and orders without a header are left out.
+    orders and orders without a header are left out.  Only products that the
+    shopper bought in two or more orders can be in such a pair, so no others
+    are paired.
     """
     headers = read_table(spark, data_dir, ORDER_HEADERS).where("shopper_id IS NOT NULL")
-    owned = baskets(order_items(spark, data_dir)).join(headers.select("order_id", "shopper_id"), "order_id")
-    pairs = basket_pairs(owned, keep=("shopper_id",))
-    repeated = pair_counts(pairs, keys=("shopper_id",)).where("count >= 2")
+    owned = distinct_purchases(order_items(spark, data_dir)).join(headers.select("order_id", "shopper_id"), "order_id")
+    times = F.count("*").over(Window.partitionBy("shopper_id", "product_id"))
+    again = owned.withColumn("times", times).where("times >= 2")
+    orders = again.groupBy("shopper_id", "order_id").agg(F.sort_array(F.collect_list("product_id")).alias("items"))
+    repeated = basket_pair_counts(orders, keys=("shopper_id",)).where("count >= 2")
     return repeated.groupBy("item1", "item2").agg(
         F.count("*").alias("repeat_shoppers"), F.sum("count").alias("repeat_orders")
     )
@@ -62,7 +65,7 @@ def pair_lift_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = orders.select(F.explode("items").alias("department")).groupBy("department").agg(F.count("*").alias("n"))
     first = sizes.select(F.col("department").alias("item1"), F.col("n").alias("orders1"))
     second = sizes.select(F.col("department").alias("item2"), F.col("n").alias("orders2"))
-    return pair_counts(basket_pairs(orders)).join(first, "item1").join(second, "item2").select(
+    return basket_pair_counts(orders).join(first, "item1").join(second, "item2").select(
         F.col("item1").alias("department1"), F.col("item2").alias("department2"), "count", "orders1", "orders2",
         (F.col("count").cast("double") * total / (F.col("orders1").cast("double") * F.col("orders2"))).alias("lift"),
     )
@@ -79,7 +82,7 @@ def substitute_products(spark: SparkSession, data_dir: str, least_expected: int
     total = purchases.agg(F.count_distinct("order_id")).scalar()
     shelved = purchases.join(aisles, "product_id")
     per_aisle = shelved.groupBy("order_id", "aisle").agg(F.sort_array(F.collect_list("product_id")).alias("items"))
-    together = pair_counts(basket_pairs(per_aisle))
+    together = basket_pair_counts(per_aisle)
     sold = shelved.groupBy("aisle", "product_id").agg(F.count("*").alias("n")).where(F.col("n") >= least_expected)
     first = sold.select("aisle", F.col("product_id").alias("item1"), F.col("n").alias("n1"))
     second = sold.select("aisle", F.col("product_id").alias("item2"), F.col("n").alias("n2"))
