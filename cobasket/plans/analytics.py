@@ -20,6 +20,7 @@ from cobasket.operators.counting import basket_pair_counts
 from cobasket.operators.graph import connected_components
 from cobasket.operators.ranking import top_k, top_k_per_group
 from cobasket.plans.copurchase import ITEM, ORDER, named_pair_counts, order_items
+from cobasket.session import write_and_reread
 from cobasket.sources.tables import ORDER_HEADERS, PRODUCTS, read_table
 
 
@@ -27,6 +28,11 @@ def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_baskets(order_items(spark, data_dir), ORDER, ITEM)
 
 
+def _stored_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baskets for queries that read them several times, built once."""
+    return write_and_reread(_baskets(spark, data_dir), "baskets")
+
+
 def _counts_from(b: DataFrame) -> DataFrame:
     return basket_pair_counts(b, ORDER)
 
@@ -38,9 +44,9 @@ def count_orders(b: DataFrame) -> int:
 
 def association_rules(spark: SparkSession, data_dir: str, per_thousand: int = 1) -> DataFrame:
     """Support, confidence and lift of both directions of every pair in >= 0.1% of orders."""
-    b = _baskets(spark, data_dir)
+    b = _stored_baskets(spark, data_dir)
     n = count_orders(b)
-    orders = metrics.product_orders(b)
+    orders = write_and_reread(metrics.product_orders(b), "product-orders")
     return metrics.association_rules(_counts_from(b), orders, n, metrics.min_count(n, per_thousand))
 
 
