@@ -26,16 +26,39 @@ def shopper_recommendations(spark: SparkSession, data_dir: str, k: int = 10, per
     that hold its second.  Only pairs in 0.1% of the orders make rules, so
     there are few of them, however many orders there are.
     """
-    rules = association_rules(spark, data_dir, per_thousand).select("antecedent", "consequent", "confidence")
+    rules = association_rules(spark, data_dir, per_thousand)
     headers = read_table(spark, data_dir, ORDER_HEADERS).where("shopper_id IS NOT NULL").select(ORDER, "shopper_id")
-    bought = order_items(spark, data_dir).join(headers, ORDER).select("shopper_id", ITEM).distinct()
-    bought = write_and_reread(bought, "bought-by-shoppers")
-    suggested = bought.join(rules, F.col(ITEM) == F.col("antecedent")).groupBy("shopper_id", "consequent").agg(
-        F.max("confidence").alias("score")
+    bought = order_items(spark, data_dir).join(headers, ORDER)
+    return recommend(bought, rules, k)
+
+
+def recommend(bought: DataFrame, rules: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best new products for each shopper of ``bought`` by ``rules``: ``shopper_id, product_id, score``.
+
+    Each product's rules come as one list, best first.  Of such a list only the
+    first ``k`` products that the shopper doesn't own can be among their best
+    ``k``, since those before any other one are at least as good.  So few rows
+    are made for a shopper, and all in the task that holds what they own.
+    """
+    rule = F.struct((-F.col("confidence")).alias("order"), F.col("consequent").alias("id"))
+    rules = write_and_reread(rules, "rules")
+    lists = write_and_reread(
+        rules.groupBy("antecedent").agg(F.sort_array(F.collect_list(rule)).alias("rules")), "rule-lists"
+    )
+    ruled = rules.select(F.explode(F.array("antecedent", "consequent")).alias(ITEM)).distinct()
+    ruled = write_and_reread(ruled, "ruled-products")
+    owners = bought.join(F.broadcast(ruled), ITEM, "left_semi").groupBy("shopper_id").agg(F.collect_set(ITEM).alias("owned"))
+    # At most as many rules as the shopper owns products are passed over.
+    first = F.slice("rules", 1, F.size("owned") + k)
+    new = F.slice(F.filter(first, lambda r: ~F.array_contains("owned", r["id"])), 1, k)
+    suggested = (
+        owners.select("shopper_id", "owned", F.explode("owned").alias("antecedent"))
+        .join(F.broadcast(lists), "antecedent")
+        .select("shopper_id", F.inline(new))
+        .groupBy("shopper_id", F.col("id").alias(ITEM))
+        .agg((-F.min("order")).alias("score"))
     )
-    new = suggested.withColumnRenamed("consequent", ITEM).join(bought, ["shopper_id", ITEM], "left_anti")
-    best = top_k_per_group(new, ["shopper_id"], [F.desc("score"), F.asc(ITEM)], k)
-    return best.select("shopper_id", ITEM, "score")
+    return top_k_per_group(suggested, ["shopper_id"], [F.desc("score"), F.asc(ITEM)], k)
 
 
 def partner_backtest(spark: SparkSession, data_dir: str, test_from: str = TEST_FROM, k: int = 5) -> DataFrame:

@@ -54,3 +54,13 @@ def test_too_little_to_learn_from(spark):
     rows = reorder_chances(items, headers).collect()
     assert sorted((r.product_id, r.reordered, r.probability) for r in rows) == [(5, True, 0.5), (6, False, 0.5)]
     assert reorder_chances(items.limit(0), headers).count() == 0
+
+
+def test_recommendations_pass_over_owned_products_and_break_ties_by_id(spark):
+    rules = spark.createDataFrame(
+        [(1, 2, 0.9), (1, 3, 0.8), (1, 4, 0.7), (1, 5, 0.7), (1, 6, 0.1), (2, 6, 0.95), (2, 1, 0.5)],
+        "antecedent long, consequent long, confidence double",
+    )
+    bought = spark.createDataFrame([(7, 1), (7, 1), (7, 2), (8, 1), (9, 99)], "shopper_id long, product_id long")
+    rows = sorted(tuple(r) for r in recommendations.recommend(bought, rules, 3).collect())
+    assert rows == [(7, 3, 0.8), (7, 4, 0.7), (7, 6, 0.95), (8, 2, 0.9), (8, 3, 0.8), (8, 4, 0.7)]
