@@ -85,6 +85,27 @@ def partner_lists(
     return small.unionByName(large)
 
 
+def labelled_partner_lists(
+    baskets_df: DataFrame,
+    label: str,
+    order_col: str = "order_id",
+    items_col: str = "items",
+    block_size: int = DEFAULT_BLOCK_SIZE,
+) -> DataFrame:
+    """Rows ``label, item1, partners`` for baskets of structs ``id, label``.
+
+    A pair has the greater label of its two products.  Labels stand beside the
+    lists and not in them, so that lists stay as small as those of plain ids.
+    """
+    labelled = baskets_df.withColumn("_labels", F.array_distinct(F.col(items_col)[label]))
+    lists = partner_lists(labelled, order_col, items_col, block_size, keep=("_labels",)).withColumnRenamed("item1", "_first")
+    own = F.filter("partners", lambda p: F.greatest(p[label], F.col("_first")[label]) == F.col(label))
+    ids = F.when(F.size("_labels") == 1, F.col("partners")["id"]).otherwise(own["id"])
+    return lists.select("_first", "partners", "_labels", F.explode("_labels").alias(label)).select(
+        label, F.col("_first")["id"].alias("item1"), ids.alias("partners")
+    )
+
+
 def by_first_product(lists: DataFrame, *keys: str) -> DataFrame:
     """Partner lists moved so that those with equal ``keys`` and ``item1`` are in one partition.
 

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from cobasket.operators.counting import basket_pair_counts, copurchase_counts
 from cobasket.operators.feed import VALID, classify_lines
-from cobasket.operators.pairs import basket_pairs
+from cobasket.operators.pairs import by_first_product, labelled_partner_lists
 from cobasket.operators.purchases import distinct_purchases
 from cobasket.plans.copurchase import order_items
 from cobasket.plans.feed import FEED_INGEST_CSV_QUARANTINE_SQL, FEED_INGEST_TEXT_QUARANTINE_SQL, order_feed
+from cobasket.session import write_and_reread
 from cobasket.sources.tables import ORDER_HEADERS, PRODUCTS, read_table
 
 
@@ -43,12 +44,11 @@ def net_basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     purchases = distinct_purchases(order_items(spark, data_dir)).join(
         returned.withColumn("returned", F.lit(True)), ["order_id", "product_id"], "left"
     )
-    item = F.struct(F.col("product_id").alias("id"), F.col("returned").isNull().alias("kept"))
+    item = F.struct(F.col("product_id").alias("id"), F.col("returned").isNotNull().alias("returned"))
     orders = purchases.groupBy("order_id").agg(F.sort_array(F.collect_list(item)).alias("items"))
-    pairs = basket_pairs(orders)
-    return pairs.groupBy(F.col("item1.id").alias("item1"), F.col("item2.id").alias("item2")).agg(
-        F.count("*").alias("bought"), F.count_if(F.col("item1.kept") & F.col("item2.kept")).alias("kept")
-    )
+    lists = by_first_product(labelled_partner_lists(write_and_reread(orders, "orders-with-returns"), "returned"))
+    pairs = lists.select("returned", "item1", F.explode("partners").alias("item2"))
+    return pairs.groupBy("item1", "item2").agg(F.count("*").alias("bought"), F.count_if(~F.col("returned")).alias("kept"))
 
 
 def pair_lift_by_department(spark: SparkSession, data_dir: str) -> DataFrame:

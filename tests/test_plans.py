@@ -2,7 +2,8 @@
 
 import re
 
-from cobasket.plans import copurchase
+from cobasket.operators.pairs import labelled_partner_lists
+from cobasket.plans import copurchase, merchandising
 
 
 def _plan(df):
@@ -36,3 +37,19 @@ def test_ranked_plan_adds_one_range_exchange(spark, small_dir):
 def test_top_k_plan_has_no_global_sort(spark, small_dir):
     plan = _plan(copurchase.top_pairs(spark, small_dir))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
+def test_pairs_with_returns_are_expanded_after_the_last_shuffle(spark, small_dir):
+    plan = _plan(merchandising.net_basket_pairs(spark, small_dir))
+    assert re.search(r"hashpartitioning\(item1#\d+L?, \d+\)", plan)
+    assert not re.search(r"hashpartitioning\([^)]*, item2", plan)
+
+
+def test_labelled_lists_hold_each_pair_once_with_its_greater_label(spark):
+    baskets = spark.createDataFrame(
+        [(1, [(1, "a"), (2, "b"), (3, "a")]), (2, [(4, "c"), (5, "c")])], "order_id long, items array<struct<id long, day string>>"
+    )
+    for size in (2, 256):
+        lists = labelled_partner_lists(baskets, "day", block_size=size)
+        pairs = [(r.day, r.item1, p) for r in lists.collect() for p in r.partners]
+        assert sorted(pairs) == [("a", 1, 3), ("b", 1, 2), ("b", 2, 3), ("c", 4, 5)]
