@@ -32,10 +32,11 @@ def basket_pair_counts(
     keys: tuple[str, ...] = (),
     count_out: str = "count",
     block_size: int = DEFAULT_BLOCK_SIZE,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Count the pairs of sorted baskets per ``(keys..., item1, item2)``."""
+    """Count the pairs of sorted baskets per ``(keys..., item1, item2)``, in ``partitions`` or as many as the session sets."""
     lists = partner_lists(baskets_df, order_col, items_col, block_size, keep=keys)
-    together = by_first_product(lists.select(*keys, "item1", "partners"), *keys)
+    together = by_first_product(lists.select(*keys, "item1", "partners"), *keys, partitions=partitions)
     return pair_counts(together.select(*keys, "item1", F.explode("partners").alias("item2")), keys, count_out=count_out)
 
 

@@ -21,9 +21,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cobasket.functions.ids import pairs_in
+
 # Baskets up to this many products expand in place (at most ~32k pairs per
 # basket); larger ones are split into blocks of this size.
 DEFAULT_BLOCK_SIZE = 256
+# A task that counts so many pairs needs a few hundred MB if all are different.
+PAIRS_PER_PARTITION = 2_000_000
 
 
 def _spread_partitions(df: DataFrame) -> int:
@@ -106,14 +110,20 @@ def labelled_partner_lists(
     )
 
 
-def by_first_product(lists: DataFrame, *keys: str) -> DataFrame:
+def partitions_for_pairs(baskets_df: DataFrame, items_col: str = "items") -> int:
+    """How many partitions to count the pairs of stored baskets in, so that a task's table of them fits its memory."""
+    pairs = baskets_df.agg(F.sum(pairs_in(F.size(items_col)))).first()[0] or 0
+    return max(_spread_partitions(baskets_df), -(-pairs // PAIRS_PER_PARTITION))
+
+
+def by_first_product(lists: DataFrame, *keys: str, partitions: int | None = None) -> DataFrame:
     """Partner lists moved so that those with equal ``keys`` and ``item1`` are in one partition.
 
     Pairs expanded from there are counted without another shuffle: the network
     carries lists in place of pairs, and a task counts each of its pairs once
     and for all, in a table of no other pairs than its own.
     """
-    return lists.where(F.size("partners") > 0).repartition(_spread_partitions(lists), *keys, "item1")
+    return lists.where(F.size("partners") > 0).repartition(partitions or _spread_partitions(lists), *keys, "item1")
 
 
 def basket_pairs(

@@ -18,6 +18,7 @@ from cobasket.operators.baskets import basket_sizes
 from cobasket.operators.baskets import baskets as build_baskets
 from cobasket.operators.counting import basket_pair_counts
 from cobasket.operators.graph import connected_components
+from cobasket.operators.pairs import partitions_for_pairs
 from cobasket.operators.ranking import top_k, top_k_per_group
 from cobasket.plans.copurchase import ITEM, ORDER, named_pair_counts, order_items
 from cobasket.session import write_and_reread
@@ -92,12 +93,13 @@ def _keyed_counts(spark: SparkSession, data_dir: str, key: str, key_expr) -> Dat
 
     Baskets come out of their aggregate hash-partitioned by order, so the
     join with the headers shuffles only the headers; pairs then carry the
-    attribute and are counted per (attribute, pair).
+    attribute and are counted per (attribute, pair).  Few of these are equal, so
+    the number of partitions follows the number of pairs.
     """
     b = _baskets(spark, data_dir)
     h = _headers(spark, data_dir).select(ORDER, key_expr.alias(key))
-    keyed = b.join(h, ORDER)
-    return basket_pair_counts(keyed, ORDER, keys=(key,))
+    keyed = write_and_reread(b.join(h, ORDER), "keyed-baskets")
+    return basket_pair_counts(keyed, ORDER, keys=(key,), partitions=partitions_for_pairs(keyed))
 
 
 def copurchase_by_store(spark: SparkSession, data_dir: str) -> DataFrame:

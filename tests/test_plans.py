@@ -2,8 +2,11 @@
 
 import re
 
+import pytest
+
+from cobasket.operators import pairs
 from cobasket.operators.pairs import labelled_partner_lists
-from cobasket.plans import copurchase, merchandising
+from cobasket.plans import analytics, copurchase, merchandising
 
 
 def _plan(df):
@@ -53,3 +56,10 @@ def test_labelled_lists_hold_each_pair_once_with_its_greater_label(spark):
         lists = labelled_partner_lists(baskets, "day", block_size=size)
         pairs = [(r.day, r.item1, p) for r in lists.collect() for p in r.partners]
         assert sorted(pairs) == [("a", 1, 3), ("b", 1, 2), ("b", 2, 3), ("c", 4, 5)]
+
+
+@pytest.mark.parametrize("query", [analytics.copurchase_by_store, analytics.weekly_pair_counts, analytics.copurchase_by_shopper])
+def test_more_pairs_are_counted_in_more_partitions(spark, small_dir, monkeypatch, query):
+    monkeypatch.setattr(pairs, "PAIRS_PER_PARTITION", 1000)
+    (n,) = set(re.findall(r"item1#\d+L?, (\d+)\)", _plan(query(spark, small_dir))))
+    assert int(n) > 8
