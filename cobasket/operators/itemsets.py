@@ -1,30 +1,67 @@
-"""Frequent product sets: all sizes (FP-growth) and triples (level-wise)."""
+"""Frequent product sets: all sizes and triples, both level by level."""
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.operators.counting import pair_counts
 from cobasket.operators.pairs import basket_pairs
+from cobasket.session import write_and_reread
+
+
+def _grown(held: DataFrame) -> DataFrame:
+    """Each set of a basket with each product of ``rest``, and what of ``rest`` comes after that."""
+    following = held.select("items", "rest", "n", F.posexplode("rest").alias("_pos", "_item"))
+    return following.select(
+        F.array_append("items", F.col("_item")).alias("items"),
+        F.slice("rest", F.col("_pos") + 2, F.size("rest")).alias("rest"),
+        "n",
+    )
+
+
+def _candidates(sets: DataFrame) -> DataFrame:
+    """Sets of one more product that are frequent without their last product and without the one before it."""
+    size = F.size("items")
+    start, last = F.slice("items", 1, size - 1).alias("start"), F.element_at("items", -1)
+    left, right = sets.select("items", start), sets.select(start, last.alias("last"))
+    longer = left.join(right, "start").where(F.element_at("items", -1) < F.col("last"))
+    return longer.select(F.array_append("items", F.col("last")).alias("items"))
 
 
 def frequent_itemsets(baskets_df: DataFrame, n_orders: int, threshold: int, items_col: str = "items") -> DataFrame:
-    """Every product set contained in at least ``threshold`` baskets: ``items, freq``.
+    """Every product set contained in at least ``threshold`` of the ``n_orders`` baskets: ``items, freq``.
 
-    Uses Spark ML's parallel FP-growth, which only ever ships the frequent
-    items (at most ``sum(basket sizes) / threshold`` of them) to the driver.
-    ``minSupport`` is set half a basket below the threshold so the integer
-    cut is exact despite floating point.
+    No set is more frequent than a part of it.  So baskets are cut down to
+    frequent products, equal ones become one row with their number, and a set
+    only grows by a later product of its basket if it still is frequent without
+    either of its last two.  Each row carries the products that may follow, and
+    only counts are shuffled.
     """
-    if n_orders == 0:
-        return baskets_df.sparkSession.createDataFrame([], "items array<bigint>, freq bigint")
-    support = (threshold - 0.5) / n_orders
-    model = FPGrowth(itemsCol=items_col, minSupport=max(support, 0.0), minConfidence=1.0).fit(
-        baskets_df.select(items_col)
-    )
-    return model.freqItemsets.select(F.sort_array("items").alias("items"), F.col("freq").cast("bigint"))
+    baskets_df = baskets_df.select(F.col(items_col).alias("rest"))
+    sets = F.array().cast(baskets_df.schema["rest"].dataType).alias("items")
+    if n_orders < max(threshold, 1):
+        return baskets_df.select(sets, F.lit(0).cast("bigint").alias("freq")).limit(0)
+    single = baskets_df.select(F.explode("rest").alias("item")).groupBy("item").agg(F.count("*").alias("freq"))
+    single = write_and_reread(single.where(F.col("freq") >= threshold), "frequent-products")
+    found = [single.select(F.array("item").alias("items"), "freq")]
+    kept = single.agg(F.collect_set("item").alias("kept"))
+    kept = baskets_df.join(F.broadcast(kept)).select(F.sort_array(F.array_intersect("rest", "kept")).alias("rest"))
+    kept = write_and_reread(kept.groupBy("rest").agg(F.count("*").alias("n")), "frequent-baskets")
+    held = _grown(kept.select(sets, "rest", "n"))
+    while True:
+        held = _grown(held)
+        if len(found) > 1:
+            held = held.join(_candidates(found[-1]), "items", "left_semi")
+        longer = held.groupBy("items").agg(F.sum("n").alias("freq")).where(F.col("freq") >= threshold)
+        longer = write_and_reread(longer, "frequent-sets")
+        if longer.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        found.append(longer)
+        held = held.where(F.size("rest") > 0).join(longer.select("items"), "items", "left_semi")
+        held = write_and_reread(held, "held-sets")
 
 
 def frequent_triples(baskets_df: DataFrame, threshold: int, order_col: str = "order_id", items_col: str = "items") -> DataFrame:

@@ -11,7 +11,7 @@ from cobasket.operators.baskets import baskets, basket_sizes
 from cobasket.operators.counting import copurchase_counts
 from cobasket.operators.embeddings import embedding_cosine, product_embeddings, rating_blocks
 from cobasket.operators.graph import connected_components
-from cobasket.operators.itemsets import frequent_itemsets
+from cobasket.operators.itemsets import _candidates, frequent_itemsets
 from cobasket.operators.sketches import (
     basket_size_quantiles,
     distinct_pairs_estimate,
@@ -147,3 +147,8 @@ def test_registered_sketch_queries_run(spark, small_dir):
 def test_embedding_blocks_grow_with_the_ratings():
     assert rating_blocks(0) == rating_blocks(1_000_000) == 10
     assert rating_blocks(800_000_000) == 200
+
+
+def test_sets_grow_only_from_frequent_parts(spark):
+    sets = spark.createDataFrame([([1, 2],), ([1, 3],), ([2, 4],)], "items array<long>")
+    assert [r["items"] for r in _candidates(sets).collect()] == [[1, 2, 3]]
