@@ -16,9 +16,11 @@ from cobasket.functions.ids import format_count_line, pairs_in
 from cobasket.operators import baskets as basket_ops
 from cobasket.operators import pairs as pair_ops
 from cobasket.operators import purchases as purchase_ops
+from cobasket.operators.counting import basket_pair_counts
 from cobasket.operators.counting import copurchase_counts as count_pairs
 from cobasket.operators.pairs import basket_pairs as expand_pairs
 from cobasket.operators.ranking import rank_pairs, top_k
+from cobasket.session import write_and_reread
 from cobasket.sources.tables import ORDER_ITEMS, read_table
 
 ORDER = "order_id"
@@ -120,9 +122,9 @@ def pair_count_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of totals: rows, distinct purchases, orders, products, pairs, max count."""
     items = order_items(spark, data_dir)
     p = purchase_ops.purchases(items, ORDER, ITEM)
-    d = p.dropDuplicates([ORDER, ITEM])
-    sizes = d.groupBy(ORDER).agg(F.count(F.lit(1)).alias("k"))
-    counts = count_pairs(items, ORDER, ITEM)
+    b = write_and_reread(basket_ops.baskets(items, ORDER, ITEM), "baskets")
+    sizes = b.select(F.size("items").alias("k"))
+    counts = basket_pair_counts(b, ORDER, partitions=pair_ops.partitions_for_pairs(b))
     parts = [
         p.agg(F.count(F.lit(1)).alias("purchase_rows")),
         sizes.agg(
@@ -131,7 +133,7 @@ def pair_count_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count(F.when(F.col("k") >= 2, True)).alias("multi_product_orders"),
             F.sum(pairs_in("k")).cast("bigint").alias("pair_occurrences"),
         ),
-        d.groupBy(ITEM).agg(F.lit(1).alias("_one")).agg(F.count(F.lit(1)).alias("products")),
+        b.select(F.explode("items")).distinct().agg(F.count(F.lit(1)).alias("products")),
         counts.agg(F.count(F.lit(1)).alias("distinct_pairs"), F.max("count").alias("max_count")),
     ]
     row = _one_row(parts)
