@@ -3,8 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from cobasket.operators import pairs
+from cobasket.operators import counting, pairs
 from cobasket.operators.pairs import labelled_partner_lists
 from cobasket.plans import analytics, copurchase, merchandising
 
@@ -63,3 +64,11 @@ def test_more_pairs_are_counted_in_more_partitions(spark, small_dir, monkeypatch
     monkeypatch.setattr(pairs, "PAIRS_PER_PARTITION", 1000)
     (n,) = set(re.findall(r"item1#\d+L?, (\d+)\)", _plan(query(spark, small_dir))))
     assert int(n) > 8
+
+
+def test_pairs_of_a_product_in_all_baskets_are_counted_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(counting, "CROWDED_PAIRS", 100)
+    baskets = spark.range(200).selectExpr("id AS order_id", "array(0L, id % 50 + 1, id % 50 + 2) AS items")
+    counts = counting.stored_pair_counts(baskets)
+    assert counts.where("item1 = 0").select(F.spark_partition_id()).distinct().count() > 1
+    assert sorted(counts.collect()) == sorted(counting.basket_pair_counts(baskets).collect())
