@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from cobasket.functions.ids import pairs_in
 from cobasket.operators.counting import basket_pair_counts
-from cobasket.operators.metrics import both_directions
-from cobasket.operators.pairs import basket_pairs
+from cobasket.operators.pairs import basket_pairs, by_first_product, partitions_for_pairs, partner_lists
 
 # HyperLogLog++ relative standard deviation for one global distinct count.
 DISTINCT_RSD = 0.01
@@ -41,16 +40,23 @@ def distinct_pairs_estimate(baskets_df: DataFrame, order_col: str = "order_id")
 
 
 def partner_count_estimates(baskets_df: DataFrame, order_col: str = "order_id") -> DataFrame:
-    """Per product, an estimate of its distinct partners (theta sketch per product).
+    """Per product of stored baskets, an estimate of its distinct partners (theta sketches).
 
-    Both directions of every pair feed a per-product theta sketch with a
-    partial step in each task, so a hot product's partners are pre-merged
-    map-side and never shuffled one by one.
+    Partners with smaller ids and those with greater ones have a sketch each,
+    built where all pairs for it are, so that the estimates only need adding.
+    Sketches hold hashes, which don't compress; moving ids takes less.
     """
-    pairs = basket_pairs(baskets_df, order_col, "items")
-    return pairs.select(both_directions()).groupBy("product_id").agg(
-        F.theta_sketch_estimate(F.theta_sketch_agg("partner_id", THETA_LG_ENTRIES)).cast("double").alias("partners_est")
-    )
+    partitions = partitions_for_pairs(baskets_df)
+    lists = by_first_product(partner_lists(baskets_df, order_col).select("item1", "partners"), partitions=partitions)
+    pairs = lists.select("item1", F.explode("partners").alias("item2")).distinct()
+
+    def estimates(placed: DataFrame, product: str, partner: str) -> DataFrame:
+        sketch = F.theta_sketch_agg(partner, THETA_LG_ENTRIES)
+        return placed.groupBy(F.col(product).alias("product_id")).agg(F.theta_sketch_estimate(sketch).alias("partners"))
+
+    greater = estimates(pairs, "item1", "item2")
+    smaller = estimates(pairs.repartition(partitions, "item2"), "item2", "item1")
+    return greater.unionByName(smaller).groupBy("product_id").agg(F.sum("partners").cast("double").alias("partners_est"))
 
 
 def heavy_pairs(baskets_df: DataFrame, threshold: int, order_col: str = "order_id") -> DataFrame:

@@ -168,7 +168,7 @@ def approx_distinct_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_partner_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, the estimated number of distinct partners."""
-    return sketches.partner_count_estimates(_baskets(spark, data_dir), ORDER)
+    return sketches.partner_count_estimates(_stored_baskets(spark, data_dir), ORDER)
 
 
 def approx_top_pairs(spark: SparkSession, data_dir: str, per_thousand: int = 1) -> DataFrame:

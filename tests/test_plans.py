@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cobasket.operators import counting, pairs
 from cobasket.operators.pairs import labelled_partner_lists
+from cobasket.operators.sketches import partner_count_estimates
 from cobasket.plans import analytics, copurchase, merchandising
 
 
@@ -72,3 +73,10 @@ def test_pairs_of_a_product_in_all_baskets_are_counted_in_several_tasks(spark, m
     counts = counting.stored_pair_counts(baskets)
     assert counts.where("item1 = 0").select(F.spark_partition_id()).distinct().count() > 1
     assert sorted(counts.collect()) == sorted(counting.basket_pair_counts(baskets).collect())
+
+
+def test_partner_estimates_shuffle_no_sketches(spark):
+    baskets = spark.createDataFrame([(1, [1, 2, 3]), (2, [2, 3])], "order_id long, items array<long>")
+    estimates = partner_count_estimates(baskets)
+    assert not re.search(r"Exchange.*\n.*partial_theta_sketch_agg", _plan(estimates))
+    assert {tuple(r) for r in estimates.collect()} == {(1, 2.0), (2, 2.0), (3, 2.0)}
