@@ -7,8 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cobasket.operators.counting import pair_counts
-from cobasket.operators.pairs import basket_pairs
+from cobasket.operators.counting import stored_pair_counts
 from cobasket.session import write_and_reread
 
 
@@ -68,27 +67,26 @@ def frequent_triples(baskets_df: DataFrame, threshold: int, order_col: str = "or
     """Three-product sets in at least ``threshold`` baskets: ``item1 < item2 < item3, count``.
 
     Level-wise (Apriori) pruning: a set can only be frequent if all its
-    subsets are.  Baskets are cut down to frequent products, pairs are
-    counted and cut down to frequent pairs, and triples are formed only
-    from two frequent pairs sharing their first product within one order.
-    Bulk orders count like any other, but only their frequent pairs are
-    ever combined.
+    subsets are.  Baskets are cut down to frequent products and their pairs
+    counted.  Then each frequent pair of a basket is put together with the
+    products after it, if they make frequent pairs too.  So triples are made
+    where the basket is, and only their counts are shuffled.
     """
     items = baskets_df.select(order_col, F.explode(items_col).alias("item"))
+    # Frequent products and pairs are few, however many baskets there are: each has its part of them.
     frequent_items = items.groupBy("item").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= threshold)
-    kept = items.join(frequent_items.select("item"), "item", "left_semi")
-    small = kept.groupBy(order_col).agg(F.sort_array(F.collect_list("item")).alias(items_col))
-    pairs = basket_pairs(small, order_col, items_col)
-    frequent_pairs = pair_counts(pairs).where(F.col("count") >= threshold).select("item1", "item2")
-    fp = pairs.join(frequent_pairs, ["item1", "item2"], "left_semi")
-    left = fp.select(order_col, F.col("item1").alias("a"), F.col("item2").alias("b"))
-    right = fp.select(order_col, F.col("item1").alias("a"), F.col("item2").alias("c"))
-    triples = left.join(right, [order_col, "a"]).where(F.col("b") < F.col("c"))
-    closing = frequent_pairs.select(F.col("item1").alias("b"), F.col("item2").alias("c"))
-    triples = triples.join(closing, ["b", "c"], "left_semi")
-    return (
-        triples.groupBy("a", "b", "c")
-        .agg(F.count(F.lit(1)).alias("count"))
-        .where(F.col("count") >= threshold)
-        .select(F.col("a").alias("item1"), F.col("b").alias("item2"), F.col("c").alias("item3"), "count")
-    )
+    kept = items.join(F.broadcast(frequent_items.select("item")), "item", "left_semi")
+    small = kept.groupBy(order_col).agg(F.sort_array(F.collect_list("item")).alias("items")).where(F.size("items") > 2)
+    small = write_and_reread(small, "frequent-baskets")
+    frequent_pairs = stored_pair_counts(small, order_col).where(F.col("count") >= threshold).select("item1", "item2")
+    frequent_pairs = write_and_reread(frequent_pairs, "frequent-pairs")
+
+    def frequent(rows: DataFrame, a: str, b: str) -> DataFrame:
+        return rows.join(F.broadcast(frequent_pairs.toDF(a, b)), [a, b], "left_semi")
+
+    rest = F.slice("rest", F.col("_pos") + 2, F.size("rest")).alias("rest")
+    first = small.select(F.col("items").alias("rest"), F.posexplode("items").alias("_pos", "item1")).select("item1", rest)
+    pairs = frequent(first.select("item1", "rest", F.posexplode("rest").alias("_pos", "item2")), "item1", "item2")
+    triples = pairs.select("item1", "item2", F.explode(rest).alias("item3"))
+    triples = frequent(frequent(triples, "item1", "item3"), "item2", "item3")
+    return triples.groupBy("item1", "item2", "item3").agg(F.count("*").alias("count")).where(F.col("count") >= threshold)

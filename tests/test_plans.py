@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cobasket.operators import counting, pairs
+from cobasket.operators.itemsets import frequent_triples
 from cobasket.operators.pairs import labelled_partner_lists
 from cobasket.operators.sketches import partner_count_estimates
 from cobasket.plans import analytics, copurchase, merchandising
@@ -80,3 +81,10 @@ def test_partner_estimates_shuffle_no_sketches(spark):
     estimates = partner_count_estimates(baskets)
     assert not re.search(r"Exchange.*\n.*partial_theta_sketch_agg", _plan(estimates))
     assert {tuple(r) for r in estimates.collect()} == {(1, 2.0), (2, 2.0), (3, 2.0)}
+
+
+def test_only_counts_of_triples_are_shuffled(spark):
+    baskets = spark.createDataFrame([(1, [1, 2, 3, 4]), (2, [1, 2, 4]), (3, [2, 3])], "order_id long, items array<long>")
+    triples = frequent_triples(baskets, 2)
+    assert _plan(triples).count("Exchange hashpartitioning") == 1
+    assert [tuple(r) for r in triples.collect()] == [(1, 2, 4, 2)]
