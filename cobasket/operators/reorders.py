@@ -31,7 +31,8 @@ def numbered_purchases(purchases: DataFrame, headers: DataFrame) -> DataFrame:
 
     Orders of guests or without a header have none of these.
     """
-    bought = purchases.dropDuplicates(["order_id", "product_id"])
+    # Lines move once: an order's lines are together for all that follows.
+    bought = purchases.repartition("order_id").dropDuplicates(["order_id", "product_id"])
     known = headers.where("shopper_id IS NOT NULL").join(bought.select("order_id").distinct(), "order_id", "left_semi")
     shopper = Window.partitionBy("shopper_id")
     newest = shopper.orderBy(F.desc("placed_at"), F.desc("order_id"))
@@ -45,14 +46,14 @@ def examples(numbered: DataFrame, popular: DataFrame, next_order: int) -> DataFr
     """Features of each product a shopper bought before order ``next_order``, and whether that one holds it."""
     earlier = F.col("back") > next_order
     seen = numbered.where((F.col("back") >= next_order) & (F.col("n_orders") > next_order))
-    sizes = seen.where(earlier).groupBy("shopper_id").agg(F.count("*").alias("lines"))
-    pairs = seen.groupBy("shopper_id", "product_id").agg(
+    pairs = seen.repartition("shopper_id").groupBy("shopper_id", "product_id").agg(
         F.count_if(earlier).alias("times"),
         (F.min(F.when(earlier, F.col("back"))) - next_order).alias("gap"),
         (F.min("back") == next_order).alias("reordered"),
         (F.first("n_orders") - next_order).alias("orders"),
     )
-    return pairs.where("times > 0").join(sizes, "shopper_id").join(popular, "product_id", "left").select(
+    pairs = pairs.withColumn("lines", F.sum("times").over(Window.partitionBy("shopper_id")))
+    return pairs.where("times > 0").join(popular, "product_id", "left").select(
         "shopper_id",
         "product_id",
         "reordered",
@@ -74,6 +75,7 @@ def reorder_chances(purchases: DataFrame, headers: DataFrame) -> DataFrame:
     history = numbered.where("back IS NULL OR back > 2 OR (back = 2 AND n_orders = 2)")
     n_orders = history.select("order_id").distinct().count()
     popular = history.groupBy("product_id").agg((F.count("*") / F.lit(float(max(1, n_orders)))).alias("share"))
+    popular = write_and_reread(popular, "popular-products")
     training = write_and_reread(examples(numbered, popular, next_order=2), "reorder-examples")
     asked = examples(numbered, popular, next_order=1)
     return asked.select("shopper_id", "product_id", "reordered", *FEATURES).transform(

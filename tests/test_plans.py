@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cobasket.operators import counting, pairs
 from cobasket.operators.itemsets import frequent_triples
 from cobasket.operators.pairs import labelled_partner_lists
+from cobasket.operators.reorders import examples
 from cobasket.operators.sketches import partner_count_estimates
 from cobasket.plans import analytics, copurchase, merchandising
 
@@ -88,3 +89,11 @@ def test_only_counts_of_triples_are_shuffled(spark):
     triples = frequent_triples(baskets, 2)
     assert _plan(triples).count("Exchange hashpartitioning") == 1
     assert [tuple(r) for r in triples.collect()] == [(1, 2, 4, 2)]
+
+
+def test_examples_of_a_shopper_are_made_in_one_place(spark):
+    columns = "order_id long, product_id long, shopper_id long, back int, n_orders long"
+    numbered = spark.createDataFrame([(3, 7, 1, 1, 3), (2, 7, 1, 2, 3), (1, 8, 1, 3, 3)], columns)
+    made = examples(numbered, spark.createDataFrame([(7, 0.5)], "product_id long, share double"), next_order=1)
+    assert len(re.findall(r"Exchange hashpartitioning\(shopper_id", _plan(made))) == 1
+    assert {(r.product_id, r.reordered) for r in made.collect()} == {(7, True), (8, False)}
