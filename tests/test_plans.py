@@ -11,6 +11,7 @@ from cobasket.operators.pairs import labelled_partner_lists
 from cobasket.operators.reorders import examples
 from cobasket.operators.sketches import partner_count_estimates
 from cobasket.plans import analytics, copurchase, merchandising
+from cobasket.sources.readers import read_csv_purchases, read_text_purchases
 
 
 def _plan(df):
@@ -97,3 +98,9 @@ def test_examples_of_a_shopper_are_made_in_one_place(spark):
     made = examples(numbered, spark.createDataFrame([(7, 0.5)], "product_id long, share double"), next_order=1)
     assert len(re.findall(r"Exchange hashpartitioning\(shopper_id", _plan(made))) == 1
     assert {(r.product_id, r.reordered) for r in made.collect()} == {(7, True), (8, False)}
+
+
+def test_a_line_is_judged_once(spark, scratch):
+    spark.createDataFrame([("1,2",)], "value string").write.text(f"{scratch}/lines")
+    for read in (read_csv_purchases, read_text_purchases):
+        assert _plan(read(spark, f"{scratch}/lines")).count("RLIKE") == 1
